@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -16,7 +17,7 @@ class MissingTableError(RuntimeError):
 
 
 def layer_path(root: str, layer: str, table: str | None = None) -> str:
-    base = f"{root.rstrip('/')}/{layer}"
+    base = root.rstrip("/") + (f"/{layer}" if layer else "")
     return base if table is None else f"{base}/{table}"
 
 
@@ -55,3 +56,25 @@ def write_layer(df: DataFrame, root: str, layer: str, table: str, partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def layer_report(spark: SparkSession, frames: dict[str, DataFrame | None]) -> DataFrame:
+    """One row per requested table: name, whether it was found, and its row count (NULL when missing)."""
+    parts = []
+    for name, df in frames.items():
+        if df is None:
+            parts.append(
+                spark.createDataFrame([(name,)], "table_name string").select(
+                    "table_name", F.lit(False).alias("found"), F.lit(None).cast("bigint").alias("row_count")
+                )
+            )
+        else:
+            parts.append(
+                df.agg(F.count(F.lit(1)).alias("row_count")).select(
+                    F.lit(name).alias("table_name"), F.lit(True).alias("found"), "row_count"
+                )
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
