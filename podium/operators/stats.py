@@ -102,6 +102,48 @@ def joined_partials(facts: DataFrame, dim: DataFrame, key: str = ATHLETE_KEY) ->
     return fact_partials(facts, key=key).join(dimension_partials(dim, key=key), on=key, how="inner")
 
 
+def group_sums(partials: DataFrame, extended: bool = True, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """Per group: ``count``, measure sums ``_sum_<m>`` and, if ``extended``, ``min_<m>``/``max_<m>``.
+
+    Sums (not means) are what totals kept across batches add up exactly.
+    """
+    aggs = [F.sum(F.col("_n") * F.col("_m")).alias("count")]
+    for m in MEASURES:
+        aggs.append(F.sum(F.col("_n") * F.col(f"_sum_{m}")).alias(f"_sum_{m}"))
+        if extended:
+            aggs += [F.min(f"_min_{m}").alias(f"min_{m}"), F.max(f"_max_{m}").alias(f"max_{m}")]
+    return partials.groupBy(*keys).agg(*aggs)
+
+
+def add_sums(sums: DataFrame, extended: bool = True, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """Fold several :func:`group_sums` results (for example one per batch) into one."""
+    aggs = [F.sum("count").alias("count")] + [F.sum(f"_sum_{m}").alias(f"_sum_{m}") for m in MEASURES]
+    if extended:
+        for m in MEASURES:
+            aggs += [F.min(f"min_{m}").alias(f"min_{m}"), F.max(f"max_{m}").alias(f"max_{m}")]
+    return sums.groupBy(*keys).agg(*aggs)
+
+
+def finish_sums(
+    sums: DataFrame,
+    extended: bool = True,
+    as_of: _dt.datetime | str | None = None,
+    keys: Sequence[str] = GROUP_KEYS,
+) -> DataFrame:
+    """Named statistics from :func:`group_sums` output."""
+    names = EXTENDED_NAMES if extended else BASIC_NAMES
+    out = [F.col(k) for k in keys] + [F.col("count").alias(names["count"])]
+    out += [F.try_divide(F.col(f"_sum_{m}"), F.col("count")).alias(names[f"avg_{m}"]) for m in MEASURES]
+    if extended:
+        for m in MEASURES:
+            out += [F.col(f"min_{m}").alias(names[f"min_{m}"]), F.col(f"max_{m}").alias(names[f"max_{m}"])]
+        if as_of is None and "timestamp" in sums.columns:
+            out.append(F.col("timestamp"))
+        else:
+            out.append(stamp(as_of).alias("timestamp"))
+    return sums.select(*out)
+
+
 def stats_from_partials(
     partials: DataFrame,
     extended: bool = True,
@@ -113,21 +155,7 @@ def stats_from_partials(
     Counts are participations (joined rows), means are weighted by them, and
     extremes keep the measure type (NaN ranks above every number).
     """
-    weight = F.col("_n") * F.col("_m")
-    names = EXTENDED_NAMES if extended else BASIC_NAMES
-    aggs = [F.sum(weight).alias("_cnt")]
-    for m in MEASURES:
-        aggs.append(F.sum(F.col("_n") * F.col(f"_sum_{m}")).alias(f"_s_{m}"))
-        if extended:
-            aggs += [F.min(f"_min_{m}").alias(f"_lo_{m}"), F.max(f"_max_{m}").alias(f"_hi_{m}")]
-    g = partials.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys] + [F.col("_cnt").alias(names["count"])]
-    out += [(F.col(f"_s_{m}") / F.col("_cnt")).alias(names[f"avg_{m}"]) for m in MEASURES]
-    if extended:
-        for m in MEASURES:
-            out += [F.col(f"_lo_{m}").alias(names[f"min_{m}"]), F.col(f"_hi_{m}").alias(names[f"max_{m}"])]
-        out.append(stamp(as_of).alias("timestamp"))
-    return g.select(*out)
+    return finish_sums(group_sums(partials, extended, keys), extended, as_of, keys)
 
 
 def group_stats(
@@ -180,7 +208,7 @@ def merge_partials(
             aggs.append(F.max("timestamp").alias("_ts"))
     g = partials.groupBy(*keys).agg(*aggs)
     out = [F.col(k) for k in keys] + [F.col("_cnt").cast("bigint").alias(names["count"])]
-    out += [(F.col(f"_s_{m}") / F.col("_cnt")).alias(names[f"avg_{m}"]) for m in MEASURES]
+    out += [F.try_divide(F.col(f"_s_{m}"), F.col("_cnt")).alias(names[f"avg_{m}"]) for m in MEASURES]
     if extended:
         for m in MEASURES:
             out += [F.col(f"_lo_{m}").alias(names[f"min_{m}"]), F.col(f"_hi_{m}").alias(names[f"max_{m}"])]
@@ -215,3 +243,41 @@ def approx_distinct_athletes(facts: DataFrame, dim: DataFrame, lg_k: int = SKETC
         F.sum(F.col("_n") * F.col("_m")).alias("participations"),
         F.hll_sketch_estimate(F.hll_sketch_agg(ATHLETE_KEY, lg_k)).cast("bigint").alias("athletes_est"),
     )
+
+
+def reconcile(stream_stats: DataFrame, batch_stats: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """Compare per-batch extended statistics of a stream run with a one-shot aggregate.
+
+    The stream rows are merged per group (counts summed, extremes widened) and
+    full-outer-joined to the batch rows on NULL-safe keys. ``count_diff`` is
+    stream minus batch; ``extremes_equal`` is true when all four extremes agree
+    (false when a side is missing).
+    """
+    names = EXTENDED_NAMES
+    s = stream_stats.groupBy(*keys).agg(
+        F.sum(names["count"]).alias("stream_count"),
+        *[F.min(names[f"min_{m}"]).alias(f"s_min_{m}") for m in MEASURES],
+        *[F.max(names[f"max_{m}"]).alias(f"s_max_{m}") for m in MEASURES],
+    )
+    b = batch_stats.select(
+        *[F.col(k).alias(f"b_{k}") for k in keys],
+        F.col(names["count"]).alias("batch_count"),
+        *[F.col(names[f"min_{m}"]).alias(f"b_min_{m}") for m in MEASURES],
+        *[F.col(names[f"max_{m}"]).alias(f"b_max_{m}") for m in MEASURES],
+    )
+    cond = None
+    for k in keys:
+        c = s[k].eqNullSafe(b[f"b_{k}"])
+        cond = c if cond is None else cond & c
+    j = s.join(b, on=cond, how="full_outer")
+    present = F.col("stream_count").isNotNull() & F.col("batch_count").isNotNull()
+    same = present
+    for m in MEASURES:
+        same = same & F.col(f"s_min_{m}").eqNullSafe(F.col(f"b_min_{m}")) & F.col(f"s_max_{m}").eqNullSafe(F.col(f"b_max_{m}"))
+    return j.select(
+        *[F.coalesce(F.col(k), F.col(f"b_{k}")).alias(k) for k in keys],
+        F.coalesce("stream_count", F.lit(0)).cast("bigint").alias("stream_count"),
+        F.coalesce("batch_count", F.lit(0)).cast("bigint").alias("batch_count"),
+        (F.coalesce("stream_count", F.lit(0)) - F.coalesce("batch_count", F.lit(0))).cast("bigint").alias("count_diff"),
+        same.alias("extremes_equal"),
+    )

@@ -74,12 +74,12 @@ def _duck_text(path: str) -> str:
 
 
 # Records with the value parsed only when it is one valid JSON object.
-_DECODED_CTE = f"""r AS (
-    SELECT "partition", "offset", key, value, decode(key) AS k, decode(value) AS v FROM result_messages),
+DECODED_CTE = f"""r AS (
+    SELECT "partition", "offset", "timestamp", key, value, decode(key) AS k, decode(value) AS v FROM result_messages),
 j AS (
     SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN CAST(v AS JSON) END AS js FROM r),
 d AS (
-    SELECT "partition", "offset", key, value, js,
+    SELECT "partition", "offset", "timestamp", key, value, js,
            COALESCE({_duck_int('$.result_id', 'BIGINT')},
                     CASE WHEN regexp_full_match(k, '[0-9]+') THEN TRY_CAST(k AS BIGINT) END) AS result_id,
            {_duck_int('$.athlete_id', 'INTEGER')} AS athlete_id,
@@ -88,7 +88,7 @@ d AS (
            {_duck_text('$.country_noc')} AS country_noc
     FROM j)"""
 
-DECODE_MESSAGES_SQL = f"""WITH {_DECODED_CTE}
+DECODE_MESSAGES_SQL = f"""WITH {DECODED_CTE}
 SELECT "partition", "offset", result_id, athlete_id, sport, medal, country_noc,
        athlete_id IS NOT NULL AND sport IS NOT NULL AS valid
 FROM d"""
@@ -108,7 +108,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-QUARANTINE_BAD_MESSAGES_SQL = f"""WITH {_DECODED_CTE}
+QUARANTINE_BAD_MESSAGES_SQL = f"""WITH {DECODED_CTE}
 SELECT "partition", "offset", key, value,
        CASE WHEN js IS NULL THEN 'unreadable'
             WHEN athlete_id IS NULL THEN 'no_athlete_id'
