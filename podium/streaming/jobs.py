@@ -34,6 +34,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from podium.functions.numeric import read_number
@@ -209,7 +210,10 @@ EXTENDED_INTAKE = {"max_records_per_trigger": 20, "trigger": {"processingTime":
 
 def await_end(query: StreamingQuery, timeout_s: float) -> None:
     """Wait for an available-now query to finish; raise its error, or on timeout."""
-    finished = query.awaitTermination(timeout_s)
+    try:
+        finished = query.awaitTermination(timeout_s)
+    except StreamingQueryException as e:
+        raise RuntimeError(f"stream {query.name or query.id} failed: {e}") from e
     if not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
