@@ -93,13 +93,18 @@ def dimension_partials(
     return dim.where(F.col(key).isNotNull()).groupBy(key, *group).agg(*aggs)
 
 
-def joined_partials(facts: DataFrame, dim: DataFrame, key: str = ATHLETE_KEY) -> DataFrame:
+def joined_partials(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str = ATHLETE_KEY,
+    fact_group: Sequence[str] = FACT_GROUP,
+) -> DataFrame:
     """Join of fact and dimension partials: one row per athlete and full group.
 
-    ``facts`` holds at least ``key`` and the fact group columns; ``dim`` is the
-    prepared dimension (both measures non-NULL).
+    ``facts`` holds at least ``key`` and the ``fact_group`` columns; ``dim`` is
+    the prepared dimension (both measures non-NULL).
     """
-    return fact_partials(facts, key=key).join(dimension_partials(dim, key=key), on=key, how="inner")
+    return fact_partials(facts, fact_group, key).join(dimension_partials(dim, key=key), on=key, how="inner")
 
 
 def group_sums(partials: DataFrame, extended: bool = True, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
@@ -164,14 +169,18 @@ def group_stats(
     extended: bool = True,
     as_of: _dt.datetime | str | None = None,
     pre_aggregate: bool = True,
+    extra_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Statistics per (sport, medal, sex, country_noc) of facts joined to a prepared dimension.
 
-    ``pre_aggregate=False`` joins row by row before grouping, which suits a
-    small micro-batch against a broadcast dimension.
+    ``extra_keys`` are further fact columns (such as the games edition) put in
+    front of the group key. ``pre_aggregate=False`` joins row by row before
+    grouping, which suits a small micro-batch against a broadcast dimension.
     """
+    keys = (*extra_keys, *GROUP_KEYS)
     if pre_aggregate:
-        return stats_from_partials(joined_partials(facts, dim), extended, as_of)
+        partials = joined_partials(facts, dim, fact_group=(*extra_keys, *FACT_GROUP))
+        return stats_from_partials(partials, extended, as_of, keys)
     joined = enrich(facts, dim)
     names = EXTENDED_NAMES if extended else BASIC_NAMES
     aggs = [F.count(F.lit(1)).alias(names["count"])]
@@ -179,7 +188,7 @@ def group_stats(
     if extended:
         for m in MEASURES:
             aggs += [F.min(m).alias(names[f"min_{m}"]), F.max(m).alias(names[f"max_{m}"])]
-    out = joined.groupBy(*GROUP_KEYS).agg(*aggs)
+    out = joined.groupBy(*keys).agg(*aggs)
     if extended:
         out = out.withColumn("timestamp", stamp(as_of))
     return out

@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podium.operators.asof import version_history
 from podium.operators.changes import apply_changes, table_as_of
 from podium.session import work_folder
 from podium.sources.tables import read_table
@@ -50,3 +51,31 @@ BIO_AS_OF_SQL = (
     "WITH feed AS (SELECT * FROM bio_changes WHERE changed_at <= TIMESTAMPTZ '2026-08-09 00:00:00+00'), "
     f"{_LATEST} {_MERGED}"
 )
+
+
+def bio_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every athlete row with the interval in which it was current.
+
+    Point-in-time questions become range lookups on this table
+    (``valid_from <= t < valid_to``) instead of rebuilding the table for each time.
+    """
+    return version_history(read_table(spark, tables_dir, "athlete_bio"), read_table(spark, tables_dir, "bio_changes"))
+
+
+BIO_VERSION_HISTORY_SQL = """WITH feed AS (
+  SELECT DISTINCT * FROM bio_changes WHERE athlete_id IS NOT NULL AND changed_at IS NOT NULL),
+times AS (
+  SELECT athlete_id, changed_at,
+         ROW_NUMBER() OVER (PARTITION BY athlete_id ORDER BY changed_at) AS version,
+         LEAD(changed_at) OVER (PARTITION BY athlete_id ORDER BY changed_at) AS valid_to
+  FROM (SELECT DISTINCT athlete_id, changed_at FROM feed)),
+firsts AS (SELECT athlete_id, MIN(changed_at) AS first_change FROM feed GROUP BY athlete_id)
+SELECT b.athlete_id, b.name, b.sex, b.born, b.height, b.weight, b.country_noc, b.description,
+       CAST(0 AS BIGINT) AS version, CAST(NULL AS TIMESTAMP) AS valid_from,
+       timezone('UTC', f.first_change) AS valid_to
+FROM athlete_bio b LEFT JOIN firsts f ON b.athlete_id = f.athlete_id
+WHERE b.athlete_id IS NOT NULL
+UNION ALL
+SELECT c.athlete_id, c.name, c.sex, c.born, c.height, c.weight, c.country_noc, c.description,
+       t.version, timezone('UTC', c.changed_at), timezone('UTC', t.valid_to)
+FROM feed c JOIN times t ON c.athlete_id = t.athlete_id AND c.changed_at = t.changed_at"""

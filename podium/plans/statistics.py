@@ -85,6 +85,30 @@ FROM athlete_event_results r JOIN dim d ON r.athlete_id = d.athlete_id
 GROUP BY r.sport, r.medal, d.sex, r.country_noc"""
 
 
+def group_stats_by_edition(
+    spark: SparkSession, tables_dir: str, as_of: _dt.datetime | str | None = REPORT_AS_OF
+) -> DataFrame:
+    """The extended statistics with the games edition in front of the group key.
+
+    Follows each group's measures from one games to the next; the edition is
+    both the number (``edition_id``) and the name (``edition``).
+    """
+    facts, bio = _inputs(spark, tables_dir)
+    dim = cleaning.prepare_dimension(bio)
+    return stats.group_stats(facts, dim, extended=True, as_of=as_of, extra_keys=("edition_id", "edition"))
+
+
+GROUP_STATS_BY_EDITION_SQL = f"""WITH {DIMENSION_CTE}
+SELECT r.edition_id, r.edition, r.sport, r.medal, d.sex, r.country_noc,
+       COUNT(*) AS total_athletes,
+       AVG(d.height) AS avg_height, AVG(d.weight) AS avg_weight,
+       MIN(d.height) AS min_height, MAX(d.height) AS max_height,
+       MIN(d.weight) AS min_weight, MAX(d.weight) AS max_weight,
+       TIMESTAMP '{REPORT_AS_OF}' AS timestamp
+FROM athlete_event_results r JOIN dim d ON r.athlete_id = d.athlete_id
+GROUP BY r.edition_id, r.edition, r.sport, r.medal, d.sex, r.country_noc"""
+
+
 def distinct_athletes_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Participations and exact distinct athletes per group."""
     facts, bio = _inputs(spark, tables_dir)

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.operators import audit, dedup, messages, stats
-from podium.operators.asof import versions_at
+from podium.operators.asof import version_history, versions_at
 from podium.operators.cleaning import prepare_dimension
 from podium.plans import statistics
 from podium.schema import GROUP_KEYS
@@ -105,6 +105,85 @@ def test_pre_aggregated_and_row_joined_statistics_agree(spark, odd_tables):
     same_rows(a.collect(), b.select(*a.columns).collect())
 
 
+def _timeline(spark, seed=11):
+    """A hot key with many changes and records spread over days, plus cold, unknown and NULL keys."""
+    rnd = random.Random(seed)
+    base_rows = [(1, "b1"), (1, "b1"), (2, "b2"), (3, "b3"), (None, "bn")]
+    change_rows = []
+    for i in range(60):
+        aid = rnd.choice([1, 1, 1, 2, 5, None])
+        at = T0 + dt.timedelta(minutes=rnd.randrange(0, 6 * 24 * 60, 7)) if rnd.random() > 0.05 else None
+        change_rows.append((aid, f"c{i}", at))
+    change_rows += [change_rows[3], (change_rows[4][0], "tie", change_rows[4][2])]
+    rec_rows = []
+    for i in range(300):
+        aid = rnd.choice([1, 1, 1, 1, 2, 3, 4, 5, None])
+        at = T0 + dt.timedelta(minutes=rnd.randrange(-600, 7 * 24 * 60, 5)) if rnd.random() > 0.02 else None
+        rec_rows.append((i, aid, at))
+    return base_rows, change_rows, rec_rows
+
+
+def _expected_versions(base_rows, change_rows, rec_rows):
+    distinct_changes = {c for c in change_rows if c[0] is not None and c[2] is not None}
+    expected = []
+    for rid, aid, t in rec_rows:
+        if aid is None:
+            continue
+        times = [c[2] for c in distinct_changes if c[0] == aid and t is not None and c[2] <= t]
+        if times:
+            expected += [(rid, c[1]) for c in distinct_changes if c[0] == aid and c[2] == max(times)]
+        else:
+            expected += [(rid, b[1]) for b in base_rows if b[0] == aid]
+    return expected
+
+
+@pytest.mark.parametrize("block_seconds", [60, 3600, 86400 * 30])
+def test_versions_at_hot_key_matches_brute_force_for_any_block_width(spark, block_seconds):
+    base_rows, change_rows, rec_rows = _timeline(spark)
+    base = spark.createDataFrame(base_rows, "athlete_id int, name string")
+    changes = spark.createDataFrame(change_rows, "athlete_id int, name string, changed_at timestamp")
+    records = spark.createDataFrame(rec_rows, "rid int, athlete_id int, timestamp timestamp")
+    got = versions_at(records, base, changes, block_seconds=block_seconds).select("rid", "v_name").collect()
+    same_rows(got, _expected_versions(base_rows, change_rows, rec_rows))
+
+
+@pytest.mark.parametrize("block_seconds", [60, 3600, 86400 * 30])
+def test_version_history_intervals_match_brute_force(spark, block_seconds):
+    base_rows, change_rows, rec_rows = _timeline(spark, seed=5)
+    base = spark.createDataFrame(base_rows, "athlete_id int, name string")
+    changes = spark.createDataFrame(change_rows, "athlete_id int, name string, changed_at timestamp")
+    got = version_history(base, changes, block_seconds=block_seconds)
+    assert got.columns == ["athlete_id", "name", "version", "valid_from", "valid_to"]
+
+    distinct_changes = {c for c in change_rows if c[0] is not None and c[2] is not None}
+    expected = []
+    for aid in {b[0] for b in base_rows} | {c[0] for c in distinct_changes}:
+        if aid is None:
+            continue
+        times = sorted({c[2] for c in distinct_changes if c[0] == aid})
+        first = times[0] if times else None
+        expected += [(aid, b[1], 0, None, first) for b in base_rows if b[0] == aid]
+        for n, t in enumerate(times, start=1):
+            nxt = times[n] if n < len(times) else None
+            expected += [(aid, c[1], n, t, nxt) for c in distinct_changes if c[0] == aid and c[2] == t]
+    history = got.collect()
+    same_rows(history, expected)
+
+    # A range lookup on the history gives what the point-in-time join gives.
+    lookup = []
+    for rid, aid, t in rec_rows:
+        if aid is None:
+            continue
+        for h in history:
+            if h[0] == aid and (h[3] is None or (t is not None and h[3] <= t)) and (
+                h[4] is None or t is None or t < h[4]
+            ):
+                if t is None and h[3] is not None:
+                    continue
+                lookup.append((rid, h[1]))
+    same_rows(lookup, _expected_versions(base_rows, change_rows, rec_rows))
+
+
 def test_versions_at_matches_brute_force(spark):
     base_rows = [(1, "base1"), (2, "base2"), (2, "base2"), (3, "base3")]
     change_rows = [(1, "c1a", T0), (1, "c1b", T0 + dt.timedelta(hours=2)), (1, "c1b2", T0 + dt.timedelta(hours=2)),
