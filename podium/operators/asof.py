@@ -84,19 +84,37 @@ def versions_at(
     No record is paired with anything but its own versions, and a hot key is
     spread over its time blocks (see the module notes).
     """
+    history = version_history(base, changes, change_time, key, block_seconds)
+    return versions_from_history(records, history, record_time, key, block_seconds)
+
+
+def versions_from_history(
+    records: DataFrame,
+    history: DataFrame,
+    record_time: str = "timestamp",
+    key: str = ATHLETE_KEY,
+    block_seconds: int = BLOCK_SECONDS,
+) -> DataFrame:
+    """Pair each record with the rows of a :func:`version_history` current at its time.
+
+    ``history`` may be projected to the columns a job needs (it must keep
+    ``key`` and ``valid_from``); its rows are used as they are. Returns the
+    record columns plus every other history column except ``version``,
+    ``valid_from`` and ``valid_to``, prefixed with ``v_``. A stream job builds
+    the history once per dimension snapshot and looks each micro-batch up in it.
+    """
     times = (
-        changes.where(F.col(key).isNotNull() & F.col(change_time).isNotNull())
-        .select(key, F.col(change_time).alias("_t"))
+        history.where(F.col("valid_from").isNotNull())
+        .select(key, F.col("valid_from").alias("_t"))
         .distinct()
         .join(records.select(key).where(F.col(key).isNotNull()).distinct(), on=key, how="left_semi")
     )
     tagged = _latest_change_time(records, times, key, record_time, block_seconds)
-    version_cols = [c for c in base.columns if c != key]
-    changed = changes.dropDuplicates().select(
-        key, F.col(change_time).alias("_v"), *[F.col(c).alias(f"v_{c}") for c in version_cols]
-    )
+    version_cols = [c for c in history.columns if c not in (key, "version", "valid_from", "valid_to")]
+    renamed = [F.col(c).alias(f"v_{c}") for c in version_cols]
+    changed = history.where(F.col("valid_from").isNotNull()).select(key, F.col("valid_from").alias("_v"), *renamed)
     from_changes = tagged.where(F.col("_v").isNotNull()).join(changed, on=[key, "_v"], how="inner")
-    original = base.select(key, *[F.col(c).alias(f"v_{c}") for c in version_cols])
+    original = history.where(F.col("valid_from").isNull()).select(key, *renamed)
     from_base = tagged.where(F.col("_v").isNull()).join(original, on=key, how="inner")
     return from_changes.unionByName(from_base).drop("_v")
 

@@ -38,10 +38,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from podium.functions.numeric import read_number
-from podium.operators.asof import versions_at
+from podium.operators.asof import version_history, versions_from_history
 from podium.operators.messages import basic_stats_messages, decode_records, extended_stats_messages
 from podium.operators.stats import fact_partials, group_sums, stats_from_partials
-from podium.schema import GROUP_KEYS
+from podium.schema import ATHLETE_KEY, GROUP_KEYS
 from podium.streaming.dimension import DimensionSnapshot
 from podium.streaming.sinks import NO_RETRY, BatchTable, Delivery, RetryPolicy, Sink, TopicSink, deliver_in_order, deliver_independently
 from podium.sources.topic import Topic
@@ -264,25 +264,41 @@ class TotalsJob:
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def history_snapshot(
+    load_base: Callable[[], DataFrame],
+    load_changes: Callable[[], DataFrame],
+    columns: Sequence[str] = ("sex", "height", "weight"),
+) -> DimensionSnapshot:
+    """A snapshot of the athlete version history, kept to ``columns`` and the validity interval.
+
+    The history (whole change rows deduplicated, intervals found) is built once
+    per load and persisted; names, descriptions and other unused text are not.
+    """
+
+    def load() -> DataFrame:
+        history = version_history(load_base(), load_changes())
+        return history.select(ATHLETE_KEY, *columns, "valid_from", "valid_to")
+
+    return DimensionSnapshot(load, partials=lambda df: df)
+
+
 @dataclass
 class VersionedStatsJob:
     """Basic statistics of records enriched with the athlete version valid at each record's time.
 
-    ``base`` is the athlete table and ``changes`` its change feed, each held as
-    a snapshot for the run; :meth:`refresh` releases both before reloading.
+    ``history`` holds the athlete version history for the run (see
+    :func:`history_snapshot`); :meth:`refresh` releases it before reloading.
     Each batch's statistics go to ``table``.
     """
 
-    base: DimensionSnapshot
-    changes: DimensionSnapshot
+    history: DimensionSnapshot
     table: BatchTable
 
     def refresh(self) -> None:
-        self.base.refresh()
-        self.changes.refresh()
+        self.history.refresh()
 
     def batch_stats(self, records: DataFrame) -> DataFrame:
-        pairs = versions_at(records, self.base.frame(), self.changes.frame())
+        pairs = versions_from_history(records, self.history.frame())
         h, w = read_number(F.col("v_height")), read_number(F.col("v_weight"))
         usable = pairs.select("sport", "medal", F.col("v_sex").alias("sex"), "country_noc", h.alias("height"), w.alias("weight"))
         usable = usable.where(F.col("height").isNotNull() & F.col("weight").isNotNull())
