@@ -15,12 +15,17 @@ def _as_col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def trimmed(col: Column | str) -> Column:
+    """Text without white space at either end; ``trim`` alone only takes spaces."""
+    return F.regexp_replace(_as_col(col), r"^\s+|\s+$", "")
+
+
 def reads_as_number(col: Column | str) -> Column:
     """True when the trimmed text is a plain decimal number or 'nan' (any case).
 
     NULL text gives NULL.
     """
-    t = F.trim(_as_col(col))
+    t = trimmed(col)
     return t.rlike(DECIMAL_PATTERN) | (F.lower(t) == F.lit("nan"))
 
 
@@ -31,5 +36,5 @@ def read_number(col: Column | str, data_type: str = "float") -> Column:
     fails on bad input.
     """
     c = _as_col(col)
-    t = F.trim(c)
+    t = trimmed(c)
     return F.when(reads_as_number(c), t.try_cast(data_type))

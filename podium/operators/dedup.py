@@ -27,13 +27,15 @@ def dedup_keep(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], keep
     Built as a grouped ``min_by``/``max_by`` over the whole row, so the work is
     combined map-side before the shuffle: a key holding a large share of the
     rows never lands whole in one task, unlike a ranking window. Among rows
-    tied on the order, any one survives.
+    tied on the order, any one survives. A row with a NULL in ``order_by`` is
+    kept only where its key has no other.
     """
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")
     cols = df.columns
     row = F.struct(*[F.col(c) for c in cols])
-    order = F.struct(*[F.col(c) for c in order_by]) if len(order_by) > 1 else F.col(order_by[0])
+    known = [F.col(c).isNull() if keep == "first" else F.col(c).isNotNull() for c in order_by]
+    order = F.struct(*known, *order_by)
     pick = F.min_by(row, order) if keep == "first" else F.max_by(row, order)
     return df.groupBy(*keys).agg(pick.alias("_row")).select("_row.*").select(*cols)
 

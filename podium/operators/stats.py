@@ -76,6 +76,15 @@ def fact_partials(facts: DataFrame, group: Sequence[str] = FACT_GROUP, key: str
     return facts.where(F.col(key).isNotNull()).groupBy(key, *group).agg(F.count(F.lit(1)).alias("_n"))
 
 
+def fact_rows(facts: DataFrame, group: Sequence[str] = FACT_GROUP, key: str = ATHLETE_KEY) -> DataFrame:
+    """Facts as they are, shaped like :func:`fact_partials`; NULL keys are dropped.
+
+    Joining these needs no shuffle of its own where the dimension is broadcast, and partial
+    aggregation after the join shrinks them as well.
+    """
+    return facts.where(F.col(key).isNotNull()).select(key, *group, F.lit(1).cast("bigint").alias("_n"))
+
+
 def dimension_partials(
     dim: DataFrame,
     group: Sequence[str] = DIMENSION_GROUP,
@@ -126,6 +135,8 @@ def add_sums(sums: DataFrame, extended: bool = True, keys: Sequence[str] = GROUP
     if extended:
         for m in MEASURES:
             aggs += [F.min(f"min_{m}").alias(f"min_{m}"), F.max(f"max_{m}").alias(f"max_{m}")]
+    if "timestamp" in sums.columns:
+        aggs.append(F.max("timestamp").alias("timestamp"))
     return sums.groupBy(*keys).agg(*aggs)
 
 
@@ -179,7 +190,8 @@ def group_stats(
     """
     keys = (*extra_keys, *GROUP_KEYS)
     if pre_aggregate:
-        partials = joined_partials(facts, dim, fact_group=(*extra_keys, *FACT_GROUP))
+        rows = fact_rows(facts, (*extra_keys, *FACT_GROUP))
+        partials = rows.join(dimension_partials(dim), on=ATHLETE_KEY, how="inner")
         return stats_from_partials(partials, extended, as_of, keys)
     joined = enrich(facts, dim)
     names = EXTENDED_NAMES if extended else BASIC_NAMES
@@ -245,9 +257,9 @@ def approx_distinct_athletes(facts: DataFrame, dim: DataFrame, lg_k: int = SKETC
     """Participations and a sketch estimate of distinct athletes per group.
 
     Each group keeps a fixed-size HLL sketch (mergeable across partitions and
-    runs) instead of a set of ids.
+    runs) instead of a set of ids, filled straight from the joined rows.
     """
-    p = joined_partials(facts, dim)
+    p = fact_rows(facts).join(dimension_partials(dim), on=ATHLETE_KEY, how="inner")
     return p.groupBy(*GROUP_KEYS).agg(
         F.sum(F.col("_n") * F.col("_m")).alias("participations"),
         F.hll_sketch_estimate(F.hll_sketch_agg(ATHLETE_KEY, lg_k)).cast("bigint").alias("athletes_est"),

@@ -154,12 +154,14 @@ def unmatched_results(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("_known", F.lit(True))
     )
     reason = (
-        F.when(F.col("athlete_id").isNull(), F.lit("no_id"))
-        .when(F.col("_known").isNull(), F.lit("no_athlete"))
+        F.when(F.col("_known").isNull(), F.lit("no_athlete"))
         .when(~F.col("_usable"), F.lit("no_measures"))
     )
-    out = facts.join(per_id, on="athlete_id", how="left").withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return out.select(*facts.columns, "reason")
+    # Rows without an id cannot match; left out of the join, they do not all meet in one task.
+    without_id = facts.where(F.col("athlete_id").isNull()).withColumn("reason", F.lit("no_id"))
+    with_id = facts.where(F.col("athlete_id").isNotNull())
+    out = with_id.join(per_id, on="athlete_id", how="left").withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return out.select(*facts.columns, "reason").unionByName(without_id)
 
 
 UNMATCHED_RESULTS_SQL = f"""WITH b AS (

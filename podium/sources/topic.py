@@ -84,7 +84,7 @@ def stream_topic(
         if max_records_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_records_per_trigger))
         return reader.load().select(*TOPIC_COLUMNS)
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(topic.path)
@@ -123,5 +123,5 @@ def publish(messages: DataFrame, topic: Topic, batch_id: int | None = None) -> N
         )
         out.write.format("kafka").options(**topic.kafka).option("topic", topic.name).save()
         return
-    part = f"batch={batch_id}" if batch_id is not None else f"write={uuid.uuid4().hex}"
+    part = f"batch-{batch_id}" if batch_id is not None else f"write-{uuid.uuid4().hex}"
     as_records(messages, topic).write.mode("overwrite").parquet(f"{topic.path.rstrip('/')}/{part}")

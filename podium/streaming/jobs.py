@@ -17,9 +17,11 @@ Two presets mirror the two jobs this library replaces:
   before the table with up to three attempts each (waits of 2 s and 4 s), and
   a batch whose topic write finally fails is not written to the table.
 
-Failures raise by default, so Spark does not commit the batch and replays it
-on restart; ``on_error="continue"`` logs the failure, dead-letters the batch's
-raw records and moves on.
+Failures raise by default, also those of a sink once every sink has been tried,
+so Spark does not commit the batch and replays it on restart.
+``on_error="continue"`` moves on: a batch that did not reach the results table
+has its raw records dead-lettered, and one that only missed the topic keeps an
+audit row that says so, from which it can be published again.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ from pyspark.sql.streaming import StreamingQuery
 from podium.functions.numeric import read_number
 from podium.operators.asof import version_history, versions_from_history
 from podium.operators.messages import basic_stats_messages, decode_records, extended_stats_messages
-from podium.operators.stats import fact_partials, group_sums, stats_from_partials
+from podium.operators.stats import fact_rows, group_sums, stats_from_partials
 from podium.schema import ATHLETE_KEY, GROUP_KEYS
 from podium.streaming.dimension import DimensionSnapshot
 from podium.streaming.sinks import NO_RETRY, BatchTable, Delivery, RetryPolicy, Sink, TopicSink, deliver_in_order, deliver_independently
@@ -71,6 +73,10 @@ AUDIT_SCHEMA = T.StructType(
 DEAD_LETTER_COLUMNS = ("partition", "offset", "key", "value")
 
 
+class DeliveryFailed(RuntimeError):
+    """A batch that a sink finally did not take; the stream stops and replays it on restart."""
+
+
 def utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
@@ -101,7 +107,7 @@ class BatchStatsJob:
 
     def batch_stats(self, records: DataFrame, as_of: _dt.datetime) -> DataFrame:
         """Group statistics of decoded records joined to the dimension snapshot."""
-        partials = fact_partials(records).join(self.dimension.frame(), on="athlete_id", how="inner")
+        partials = fact_rows(records).join(self.dimension.frame(), on="athlete_id", how="inner")
         return stats_from_partials(partials, extended=self.extended, as_of=as_of)
 
     def _record(self, spark: SparkSession, batch_id: int, row: dict) -> None:
@@ -142,6 +148,11 @@ class BatchStatsJob:
                 row["status"] = "failed" if failed else "written"
                 if failed:
                     row["error"] = "; ".join(f"{n}: {results[n].error or 'skipped'}" for n in failed)
+                    if self.on_error == "raise":
+                        raise DeliveryFailed(row["error"])
+                    in_table = any(d.ok for name, d in results.items() if name != "topic")
+                    if not in_table and self.dead_letter is not None:
+                        self.dead_letter.write(raw.select(*DEAD_LETTER_COLUMNS), batch_id)
                 if self.after_delivery is not None:
                     self.after_delivery(batch_id)
         except Exception as exc:
@@ -203,11 +214,6 @@ def extended_job(
     return BatchStatsJob(dimension=dimension, extended=True, drop_invalid=True, sinks=sinks, ordered=True, retry=retry, **options)
 
 
-# Intake and trigger settings of the two jobs when reading from a broker.
-BASIC_INTAKE = {"max_records_per_trigger": 10, "trigger": {"processingTime": "10 seconds"}}
-EXTENDED_INTAKE = {"max_records_per_trigger": 20, "trigger": {"processingTime": "30 seconds"}}
-
-
 def await_end(query: StreamingQuery, timeout_s: float) -> None:
     """Wait for an available-now query to finish; raise its error, or on timeout."""
     try:
@@ -255,7 +261,7 @@ class TotalsJob:
         decoded = decode_records(batch)
         if self.drop_invalid:
             decoded = decoded.where(F.col("valid"))
-        partials = fact_partials(decoded).join(self.dimension.frame(), on="athlete_id", how="inner")
+        partials = fact_rows(decoded).join(self.dimension.frame(), on="athlete_id", how="inner")
         sums = group_sums(partials, extended=True).withColumn("timestamp", F.lit(self.clock()).cast("timestamp"))
         self.totals.merge(sums, batch_id)
 
