@@ -22,39 +22,85 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from podium.llm.storage import stored
+from podium.llm.words import byte_class, span_hashes, text_slices, word_spans
 from podium.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 ITEMS_PER_TASK = 50_000
 NEARLY_FULL = 0.995
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+SLICE_BYTES = 4 << 20
 
 PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
+_ENDS_WORD = byte_class(b",.")
+_ASCII_WORD = byte_class(bytes([*range(48, 58), *range(65, 91), *range(97, 123)]))
+
+
+def _word_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words between white space, with a comma or full stop that ends one as a span of its own."""
+    starts, ends = word_spans(data, offsets)
+    before = data[np.maximum(ends - 2, 0)]
+    latin = (before >= 0x80) & (before < 0xC0) & (data[np.maximum(ends - 3, 0)] == 0xC3) & (before != 0x97) & (before != 0xB7)
+    cut = _ENDS_WORD[data[ends - 1]] & (_ASCII_WORD[before] | latin) & (ends - starts > 1)
+    marks = ends[cut]
+    return np.sort(np.concatenate([starts, marks - 1])), np.sort(np.concatenate([ends - cut, marks]))
+
+
 class WordTokenizer:
-    """Token ids of whole texts, each distinct word tokenised once.
+    """Token ids of whole texts, each distinct word tokenised once and then known by its hash.
 
-    Correct for tokenizers that drop white space and never join words across it.
+    Correct for tokenizers that read lower case, drop white space, never join words across it and
+    split punctuation from letters. Ids of known words lie one after the other in one array.
     """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._most = cached_words
-        self._ids: dict[bytes, np.ndarray] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, as 32-bit integers."""
-        words = [t.encode("utf-8", "replace").split() for t in texts]
-        if len(self._ids) > self._most:
-            self._ids.clear()
-        new = list({w for ws in words for w in ws if w not in self._ids})
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self._ids.update((w, np.array(e.ids, np.uint32)) for w, e in zip(new, found, strict=True))
-        none = [np.zeros(0, np.uint32)]
-        return [np.concatenate([self._ids[w] for w in ws] or none) for ws in words]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._number: dict[int, int] = {}
+        self._ids = np.zeros(1 << 20, np.uint32)
+        self._starts = np.zeros(self._most, np.int64)
+
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        """Tokenise new words and append their ids."""
+        known = len(self._number)
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ends = self._starts[known] + np.cumsum([len(i) for i in found], dtype=np.int64)
+        while len(self._ids) < ends[-1]:
+            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
+        if len(self._starts) < known + len(words) + 1:
+            self._starts = np.concatenate([self._starts, np.zeros(len(words) + 1, np.int64)])
+        self._ids[self._starts[known] : ends[-1]] = [i for ids in found for i in ids]
+        self._starts[known + 1 : known + 1 + len(words)] = ends
+        self._number.update(zip(hashes, range(known, known + len(words)), strict=True))
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, as 32-bit integers; NULL reads as an empty text."""
+        for _, data, offsets in text_slices(texts, SLICE_BYTES):
+            starts, ends = _word_pieces(data, offsets)
+            # Special tokens are written in lower case; upper-case lookalikes must stay apart.
+            hashes = span_hashes(data, starts, ends, lower=b"<|" not in data.tobytes())
+            distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+            if len(self._number) > self._most:
+                self._forget()
+            names = distinct.tolist()
+            new = [k for k, h in enumerate(names) if h not in self._number]
+            if new:
+                spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+                self._learn([names[k] for k in new], [data[a:b].tobytes().decode() for a, b in spans])
+            at = np.array([self._number[h] for h in names], np.int64)[place]
+            lengths = self._starts[at + 1] - self._starts[at]
+            before = np.concatenate([[0], np.cumsum(lengths)])
+            ids = self._ids[np.arange(before[-1]) + np.repeat(self._starts[at] - before[:-1], lengths)]
+            cuts = before[np.searchsorted(starts, offsets)]
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                yield ids[a:b]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -85,20 +131,18 @@ def tokenize_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _tokenizer(tokenizer)
         for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                part = batch.slice(first, 512)
-                rows: list[tuple[int, ...]] = []
-                for i, ids in enumerate(encoder.encode([t or "" for t in part.column(1).to_pylist()])):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    for piece, start in enumerate(range(0, len(ids), most)):
-                        own = ids[start : start + most]
-                        rows.append((i, piece, start, len(own), zlib.crc32(own.tobytes())))
-                if rows:
-                    at, piece, start, length, crc = map(list, zip(*rows, strict=True))
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(at)), pa.array(piece, pa.int32()), *map(pa.array, (start, length, crc))],
-                        ["id", "piece", "start", "length", "ids_crc32"],
-                    )
+            rows: list[tuple[int, ...]] = []
+            for i, ids in enumerate(encoder.encode(batch.column(1))):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                for piece, start in enumerate(range(0, len(ids), most)):
+                    own = ids[start : start + most]
+                    rows.append((i, piece, start, len(own), zlib.crc32(own.tobytes())))
+            if rows:
+                at, piece, start, length, crc = map(list, zip(*rows, strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(at)), pa.array(piece, pa.int32()), *map(pa.array, (start, length, crc))],
+                    ["id", "piece", "start", "length", "ids_crc32"],
+                )
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(id_column, text_column).mapInArrow(cut, f"id {kind}, {PIECES}")
