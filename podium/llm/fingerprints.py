@@ -23,7 +23,9 @@ FIRST_LEVEL = 2
 SIZE = 48
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_SHORTEST_LABELS = 4
+_TOSSES = 4
+#: Texts are parsed in runs that fit a processor's cache.
+RUN_BYTES = 1 << 17
 
 
 def _starts_of(rows: np.ndarray) -> np.ndarray:
@@ -39,21 +41,29 @@ def toss_coins(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
     the one before it; 64 bits shrink to 7, 4, 3 and then 6 values.
     """
     labels = symbols
-    for _ in range(_SHORTEST_LABELS):
+    for _ in range(_TOSSES):
+        one = labels.dtype.type(1)
         before = np.empty_like(labels)
         before[1:] = labels[:-1]
         before[first] = ~labels[first]
         differ = labels ^ before
-        place = np.bitwise_count((differ & (~differ + np.uint64(1))) - np.uint64(1)).astype(np.uint64)
-        labels = np.uint64(2) * place + ((labels >> place) & np.uint64(1))
+        lowest = differ & (~differ + one)
+        place = np.bitwise_count(lowest - one)
+        labels = place * np.uint8(2) + ((labels & lowest) != 0)
     return labels
 
 
 def _named(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A name for each phrase from its symbols in order."""
-    at = np.arange(len(symbols)) - np.repeat(starts, np.diff(np.append(starts, len(symbols))))
-    weights = mix(np.arange(int(at.max(initial=0)) + 1, dtype=np.uint64) * _STEP + np.uint64(1)) | np.uint64(1)
-    return mix(np.add.reduceat(mix(symbols) * weights[at], starts))
+    lengths = np.diff(np.append(starts, len(symbols)))
+    total = lengths.astype(np.uint64)
+    # Phrases are short, so they are read abreast: all first symbols, then all second ones.
+    longest, active, at = int(lengths.max()), np.arange(len(starts)), starts
+    for k in range(longest):
+        total[active] = mix((total[active] + symbols[at]) * _STEP)
+        more = lengths[active] > k + 1
+        active, at = active[more], at[more] + 1
+    return total
 
 
 def parse_level(symbols: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,9 +76,10 @@ def parse_level(symbols: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.n
     rows = rows[runs]
     first = _starts_of(rows)
     # A run may take the name of its neighbour only by a hash collision; labels then merely tie.
-    labels = toss_coins(symbols, first).astype(np.int64)
-    before, after = np.full(len(labels), 99), np.full(len(labels), 99)
+    labels = toss_coins(symbols, first)
+    before, after = np.full(len(labels), 99, np.uint8), np.full(len(labels), 99, np.uint8)
     before[1:], after[:-1] = labels[:-1], labels[1:]
+    after[np.flatnonzero(first)[1:] - 1] = 99  # what follows is another text
     starts = np.flatnonzero(first | ((labels > before) & (labels > after)))
     return _named(symbols, starts), rows[starts]
 
@@ -76,7 +87,7 @@ def parse_level(symbols: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.n
 def fingerprints(texts: pa.Array, size: int = SIZE) -> list[str]:
     """For each text, the ``size`` smallest phrase names in hexadecimal, joined by commas."""
     out: list[str] = []
-    for _, data, offsets in text_slices(texts):
+    for _, data, offsets in text_slices(texts, RUN_BYTES):
         rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         symbols, names, owners = data.astype(np.uint64), [], []
         for level in range(1, LEVELS + 1):
