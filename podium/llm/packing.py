@@ -29,8 +29,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 ITEMS_PER_TASK = 50_000
 NEARLY_FULL = 0.995
-CACHED_WORDS = 1_000_000
-SLICE_BYTES = 4 << 20
+CACHED_WORDS = 800_000
+SLICE_BYTES = 2 << 20
 
 PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
