@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 # Offsets per block when finding records stamped earlier than a predecessor:
 # running maxima are computed inside blocks in parallel and joined with the
 # maximum of all earlier blocks.
 OFFSET_BLOCK = 1 << 16
 
 
+def show_table(name: str, df: DataFrame, rows: int = 5) -> None:
+    """Print a table's column types and its first ``rows`` rows."""
+    print(f"{name}:")
+    df.printSchema()
+    df.show(rows)
+
+
 def table_profile(tables: Mapping[str, DataFrame], preview_rows: int = 5, show: bool = True) -> DataFrame:
     """Row count, column count and emptiness per table, each counted in one scan.
 
-    With ``show`` the schema and up to ``preview_rows`` rows of each table are logged.
+    With ``show`` the schema and up to ``preview_rows`` rows of each table are printed.
     """
     parts = []
     for name, df in tables.items():
         if show:
-            log.info("table %s schema:\n%s", name, df.schema.treeString())
-            for row in df.limit(preview_rows).collect():
-                log.info("table %s row: %s", name, row)
+            show_table(name, df, preview_rows)
         n_cols = len(df.columns)
         parts.append(
             df.agg(F.count(F.lit(1)).alias("row_count")).select(

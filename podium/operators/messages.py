@@ -90,9 +90,24 @@ def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def valid_records(decoded: DataFrame) -> DataFrame:
-    """Decoded records with both ``athlete_id`` and ``sport``."""
-    return decoded.where(F.col("valid"))
+def held_results(records: DataFrame) -> DataFrame:
+    """The result that each record states exactly, encoded like :func:`facts_to_messages` values.
+
+    Ids must be JSON integers and texts JSON strings; a record with another type in one of the
+    fields, or without a readable object, states no result. A missing result id is read from the key.
+    """
+    # The parsed value keeps JSON types apart, which a declared schema would convert.
+    payload = F.try_parse_json(F.try_validate_utf8(F.col("value").cast("string")))
+    parsed = records.select(key_as_id(F.col("key").cast("string")).alias("_key_id"), payload.alias("_p"))
+    exact = F.schema_of_variant("_p").startswith("OBJECT")
+    fields = {}
+    for name in FACT_COLUMNS:
+        json_type, column_type = ("BIGINT", "bigint") if name.endswith("_id") else ("STRING", "string")
+        found = F.schema_of_variant(F.try_variant_get("_p", f"$.{name}", "variant"))
+        exact = exact & F.coalesce(found, F.lit("VOID")).isin("VOID", json_type)
+        fields[name] = F.try_variant_get("_p", f"$.{name}", column_type)
+    fields["result_id"] = F.coalesce(fields["result_id"], "_key_id")
+    return parsed.where(exact).select(encode_json([c.alias(n) for n, c in fields.items()]).alias("value"))
 
 
 def invalid_reason(value_col: str = "value"):

@@ -134,6 +134,39 @@ ENCODE_FACTS_SQL = (
 )
 
 
+def publish_missing(facts: DataFrame, records: DataFrame, topic: Topic) -> None:
+    """Publish each different result of ``facts`` that none of ``records`` states yet, once."""
+    stated = messages.held_results(records).distinct().withColumn("value", F.col("value").cast("binary"))
+    unique = cleaning.prepare_facts(facts).distinct()
+    publish(messages.facts_to_messages(unique, binary=True).join(stated, "value", "left_anti").select("key", "value"), topic)
+
+
+def publish_new_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages for results that the input topic does not hold yet, after publishing them."""
+    topic = Topic(INPUT_TOPIC, path=work_folder(spark, "topic-results_in"))
+    facts = read_table(spark, tables_dir, "athlete_event_results")
+    publish_missing(facts, read_table(spark, tables_dir, "result_messages"), topic)
+    return read_topic(spark, topic).select("key", "value")
+
+
+def _duck_exact(name: str) -> str:
+    types = "'UBIGINT', 'BIGINT'" if name.endswith("_id") else "'VARCHAR'"
+    return f"COALESCE(json_type(js, '$.{name}'), 'NULL') IN ('NULL', {types})"
+
+
+PUBLISH_NEW_RESULTS_SQL = f"""WITH {DECODED_CTE},
+stated AS (
+    SELECT {_duck_text('$.country_noc')} AS country_noc, {_duck_text('$.sport')} AS sport,
+           CAST({_duck_text('$.athlete_id')} AS BIGINT) AS athlete_id, {_duck_text('$.medal')} AS medal,
+           COALESCE(CAST({_duck_text('$.result_id')} AS BIGINT), result_id) AS result_id
+    FROM d WHERE js IS NOT NULL
+      AND {' AND '.join(_duck_exact(c) for c in ('country_noc', 'sport', 'athlete_id', 'medal', 'result_id'))}),
+fresh AS (
+    SELECT country_noc, sport, athlete_id, medal, result_id FROM athlete_event_results
+    EXCEPT SELECT * FROM stated)
+SELECT encode(key) AS key, encode(value) AS value FROM ({ENCODE_FACTS_SQL.replace('FROM athlete_event_results', 'FROM fresh')})"""
+
+
 def _basic_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = read_table(spark, tables_dir, "athlete_event_results")
     dim = cleaning.prepare_dimension(read_table(spark, tables_dir, "athlete_bio"))
@@ -213,5 +246,5 @@ PROFILE_TABLES = ("athlete_bio", "athlete_event_results", "result_messages", "bi
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count, column count and emptiness of each input table; schema and preview logged."""
+    """Row count, column count and emptiness of each input table; schema and preview printed."""
     return audit.table_profile({t: read_table(spark, tables_dir, t) for t in PROFILE_TABLES})

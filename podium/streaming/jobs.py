@@ -85,7 +85,8 @@ def utc_now() -> _dt.datetime:
 class BatchStatsJob:
     """Per-micro-batch enrichment, aggregation and delivery.
 
-    ``sinks`` are written in order (topic first, then table). Hooks let a
+    ``sinks`` are written in order (topic first, then table). Every ``totals_every``
+    batches the run's totals are logged from the audit table. Hooks let a
     caller transform usable records before aggregation (``before_aggregate``)
     or act after delivery (``after_delivery``), for example to inject faults.
     """
@@ -100,6 +101,7 @@ class BatchStatsJob:
     dead_letter: BatchTable | None = None
     on_error: str = "raise"
     refresh_every: int | None = None
+    totals_every: int | None = None
     before_aggregate: Callable[[DataFrame, int], DataFrame] | None = None
     after_delivery: Callable[[int], None] | None = None
     on_batch_start: Callable[[int], None] | None = None
@@ -115,6 +117,9 @@ class BatchStatsJob:
             return
         values = tuple(row.get(f.name) for f in AUDIT_SCHEMA.fields)
         self.audit.write(spark.createDataFrame([values], AUDIT_SCHEMA), batch_id)
+        if self.totals_every and (batch_id + 1) % self.totals_every == 0:
+            for total in run_totals(self.audit.read(spark)).collect():
+                log.info("run so far: %s", total.asDict())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler."""
@@ -228,20 +233,10 @@ def await_end(query: StreamingQuery, timeout_s: float) -> None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {err}")
 
 
-def run_counters(audit: DataFrame) -> DataFrame:
-    """The run's counters from its audit rows.
-
-    Batches, records and rows per sink count only written batches; failed
-    batches are counted separately.
-    """
-    written = F.col("status") == "written"
-    return audit.agg(
-        F.count_if(written).alias("batches_processed"),
-        F.coalesce(F.sum(F.when(written, F.col("valid_rows"))), F.lit(0)).alias("total_records_processed"),
-        F.coalesce(F.sum(F.when(written, F.col("topic_rows"))), F.lit(0)).alias("total_records_written_topic"),
-        F.coalesce(F.sum(F.when(written, F.col("table_rows"))), F.lit(0)).alias("total_records_written_table"),
-        F.count_if(F.col("status") == "failed").alias("failed_batches"),
-    )
+def run_totals(audit: DataFrame) -> DataFrame:
+    """Batches, records and delivered rows of a run by outcome, from its audit rows."""
+    sums = [F.sum(c).alias(c) for c in ("input_rows", "valid_rows", "topic_rows", "table_rows")]
+    return audit.groupBy("status").agg(F.count(F.lit(1)).alias("batches"), *sums)
 
 
 @dataclass
