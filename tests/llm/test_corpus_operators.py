@@ -62,6 +62,24 @@ def test_near_duplicates_match_all_pairs(documents, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_with_frequent_passages(spark):
+    # Made-up texts: a passage that stands in all of them, whole or cut short, after a few words of their own.
+    passage = [f"common{k}" for k in range(244)]
+    texts = [" ".join([f"filler{i}x{k}" for k in range(300)] + passage) for i in range(160)]
+    for i in range(8):
+        own = [f"own{i}x{k}" for k in range(60)]
+        texts += [" ".join(own + passage), " ".join(own + passage[:184])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()}
+    shingles = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in enumerate(texts))}
+    group = {i: i for i in shingles}
+    for a in shingles:
+        for b in range(a):
+            if 100 * len(shingles[a] & shingles[b]) >= 75 * len(shingles[a] | shingles[b]):
+                group = {i: min(group[a], group[b]) if g in (group[a], group[b]) else g for i, g in group.items()}
+    assert found == group and all(group[i + 1] == group[i] for i in range(160, 176, 2))
+
+
 def test_repeats_match_a_scan_of_all_windows(documents, empty):
     seen, want = set(), {}
     for i, text in sorted(texts_of(documents).items()):
