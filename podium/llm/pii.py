@@ -5,7 +5,8 @@ the text (homoglyphs to ASCII, spelled digits to digits, "at" and "dot" written
 brackets to ``@`` and ``.``) while keeping, for each character of the result, the span of source
 characters it came from. The same identifier patterns run over the rewritten text and every hit
 is mapped back to source characters. A disguised hit is added only where it does not touch a
-plain one.
+plain one. A written "at" before an ordinary domain, as in ``look at example.com``, is read as ``@``
+only where the words around it speak for an address.
 
 Each text is read by itself, so the work is one pass over the table without a shuffle.
 """
@@ -127,7 +128,8 @@ DIGIT_WORDS = {
 
 _DIGIT = r"(?:[0-9]++|" + "|".join(DIGIT_WORDS) + ")"
 _DISGUISES = re.compile(
-    r"(?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]|\s+dot\s)))"
+    r"(?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]++(?:\.[a-z0-9-]++)*+(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]|\s+dot\s)))"
+    r"|(?P<perhaps_at>(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]++\.[a-z0-9]))"
     r"|(?P<dot>\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))"
     r"|(?P<plus>\bplus\s+(?=" + _DIGIT + r"\b))"
     r"|(?P<digits>\b" + _DIGIT + r"(?:[ -]" + _DIGIT + r"){2,}\b)",
@@ -139,11 +141,50 @@ _LOOKALIKE = re.compile("[" + "".join(map(chr, HOMOGLYPHS)).replace("-", "") + "
 _WORD_OR_OTHER = re.compile("|".join(DIGIT_WORDS) + r"|.", re.IGNORECASE | re.DOTALL)
 
 
+MAIL_HOSTS = frozenset(
+    "gmail.com googlemail.com outlook.com hotmail.com live.com msn.com yahoo.com ymail.com icloud.com me.com mac.com "
+    "aol.com gmx.com gmx.de gmx.net web.de mail.com mail.ru yandex.ru yandex.com proton.me protonmail.com zoho.com "
+    "fastmail.com hotmail.co.uk yahoo.co.uk hotmail.fr yahoo.fr orange.fr qq.com 163.com 126.com".split()
+)
+# Words that stand before "at" and a site's name in ordinary sentences.
+_ORDINARY = frozenset(
+    "a about account accounts address addresses and anyone are available details email e-mail emails find form found "
+    "free her here him hosted in inbox information is it list live located log login look looking mail mailbox me newsletter "
+    "now on online or order out over page register registered server service services sign signup site someone team that "
+    "them there this today up us user users was website you".split()
+)
+_NUMBER = re.compile(r"v?[0-9][0-9.%-]*(?:am|pm|st|nd|rd|th|s)?")
+_MARK = re.compile(r"[0-9._]")
+_ADDRESS_FOLLOWS = re.compile(r"(?:\b(?:e-?mail|mail|contact)(?:\s+to)?:?|[a-z0-9]\s+dot)\s+$", re.IGNORECASE)
+_HOST = re.compile(
+    r"(?:[a-z0-9-]+\.)+(?-i:[a-z]{2,}|[A-Z]{2,})(?![\w-]|\.\w|/|:[0-9])",
+    re.IGNORECASE,
+)
+
+
+def joins_address(text: str, start: int, end: int) -> bool:
+    """Whether the written "at" from ``start`` to ``end`` stands between an address's name and its domain.
+
+    The name must have a dot, digit or underscore, follow "mail" or "contact", or be at a known mail host.
+    """
+    host = _HOST.match(text, end)
+    if not host:
+        return False
+    first = start
+    while first and text[first - 1] in _LOCAL_PART:
+        first -= 1
+    name = text[first:start].lower()
+    if name in _ORDINARY or _NUMBER.fullmatch(name):
+        return False
+    return bool(host[0].lower() in MAIL_HOSTS or _MARK.search(name) or _ADDRESS_FOLLOWS.search(text[max(first - 20, 0) : first]))
+
+
 def may_be_disguised(text: str) -> bool:
     """A quick look for any sign that :func:`deobfuscate` would change ``text``."""
     lower = text.lower()
     return bool(
         re.search(r"\sdot\s", lower)
+        or re.search(r"\sat\s+[a-z0-9-]++\.[a-z0-9]", lower)
         or _BRACKETED.search(lower)
         or (not text.isascii() and _LOOKALIKE.search(text))
         or (any(f"{w} " in lower or f"{w}-" in lower for w in DIGIT_WORDS) and _TWO_DIGITS.search(lower))
@@ -176,12 +217,14 @@ def deobfuscate(text: str) -> Rewritten:
 
     done = 0
     for m in _DISGUISES.finditer(plain):
+        if m.lastgroup == "perhaps_at" and not joins_address(plain, *m.span()):
+            continue
         put(plain[done : m.start()], done, m.start())
         if m.lastgroup == "digits":
             for part in _WORD_OR_OTHER.finditer(m[0]):
                 put(DIGIT_WORDS.get(part[0].lower(), part[0]), m.start() + part.start(), m.start() + part.end())
         else:
-            put({"at": "@", "dot": ".", "plus": "+"}[m.lastgroup], *m.span())
+            put({"at": "@", "perhaps_at": "@", "dot": ".", "plus": "+"}[m.lastgroup], *m.span())
         done = m.end()
     put(plain[done:], done, len(plain))
     return Rewritten("".join(out), starts, ends)

@@ -110,6 +110,13 @@ def test_personal_data_plain_and_disguised(spark, empty):
             "plus four four two zero seven nine four six zero nine five eight"
         ],
         "we met at noon, one or two of us": [],
+        "ask jane.doe at gmail.com.": ["jane.doe at gmail.com"],
+        "or janedoe at gmail.com": ["janedoe at gmail.com"],
+        "jane at mail.example dot com": ["jane at mail.example dot com"],
+        "jo dot smith at example.com": ["jo dot smith at example.com"],
+        "contact sales at example.com, or j_doe at example.org": ["sales at example.com", "j_doe at example.org"],
+        "look at example.com, sign up at gmail.com or contact us at example.com": [],
+        "open 9am at example.com, v1.2 at example.org, jane.doe at example.com/about": [],
         "a" * 50_000 + "1" * 50_000: [],
     }
     for text, want in cases.items():
