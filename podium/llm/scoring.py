@@ -3,11 +3,12 @@
 Counts of words and word pairs are gathered over all training documents. Each count is quantised
 to a power of two, and the filter stores an n-gram once per level up to its own. Reading a count
 back means probing level after level until one is missing; probabilities are then interpolated
-from the counts of the pair, its first word and its second word. The filter has a fixed largest
-size, so it can be sent to every worker whatever the corpus holds.
+from the counts of the pair, its first word and its second word. The filter is cut into segments
+of bounded size, as many as the counts need. Texts are read in blocks, and each block asks every
+segment once for the n-grams that it holds, so no worker needs the whole filter.
 
 The plain word score beside it needs exact counts. Those of the most frequent words travel with
-the filter and cover nearly all tokens; the others are joined to the table of counts.
+the model and cover nearly all tokens; the others are joined to the table of counts.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ from podium.sources.tables import read_table
 END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0xDA942042E4DD58B5)
 
-SEGMENTS = 256
+MIN_SEGMENTS = 32
 PROBES = 3
 BITS_PER_ENTRY = 10
-MAX_FILTER_BYTES = 64 << 20
+MAX_SEGMENT_BYTES = 8 << 20
 CARRIED_WORDS = 1 << 19
 ADDED = 0.5
 
@@ -57,7 +58,7 @@ def pairs_of(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def count_ngrams(training: DataFrame, text_column: str) -> DataFrame:
-    """(words, gram, times): every word, and every pair seen at least twice, with its count."""
+    """(words, gram, times): every word and every pair with its count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +72,7 @@ def count_ngrams(training: DataFrame, text_column: str) -> DataFrame:
                     )
 
     counted = training.select(text_column).mapInArrow(count, "words tinyint, gram bigint, times bigint")
-    return counted.groupBy("words", "gram").agg(F.sum("times").alias("times")).where("words = 1 or times > 1")
+    return counted.groupBy("words", "gram").agg(F.sum("times").alias("times"))
 
 
 def _places(grams: np.ndarray, level: int, segment_bits: int) -> Iterator[np.ndarray]:
@@ -82,68 +83,118 @@ def _places(grams: np.ndarray, level: int, segment_bits: int) -> Iterator[np.nda
         yield (first + second * np.uint64(k)) % np.uint64(segment_bits)
 
 
-@dataclass
-class LogFrequencyFilter:
-    """Quantised counts by membership: an n-gram of count c is stored at levels 1 to 1 + log2(c)."""
-
-    bits: np.ndarray
-    segment_bits: int
-
-    def levels(self, grams: np.ndarray) -> np.ndarray:
-        """The highest level up to which each n-gram is stored without a gap; 0 for unknown ones."""
-        found = np.zeros(len(grams), np.int64)
-        active = np.arange(len(grams))
-        level = 0
-        while len(active):
-            level += 1
-            own = grams[active]
-            stored_here = np.ones(len(own), bool)
-            for place in _places(own, level, self.segment_bits):
-                at = own % np.uint64(SEGMENTS) * np.uint64(self.segment_bits) + place
-                byte = self.bits[(at >> np.uint64(3)).astype(np.int64)]
-                stored_here &= ((byte >> (at & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
-            active = active[stored_here]
-            found[active] = level
-        return found
-
-
-def build_filter(counts: DataFrame, entries: int, most_bytes: int = MAX_FILTER_BYTES) -> LogFrequencyFilter:
-    """Store (gram, level) rows up to their level, each segment of the filter in one task."""
-    segment_bytes = min(max(entries * BITS_PER_ENTRY // 8, SEGMENTS * 64), most_bytes) // SEGMENTS
+def read_levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The highest level up to which a segment stores each n-gram without a gap; 0 for unknown ones."""
+    found = np.zeros(len(grams), np.uint8)
+    active = np.arange(len(grams))
+    level = 0
+    while len(active):
+        level += 1
+        stored_here = np.ones(len(active), bool)
+        for at in _places(grams[active], level, len(bits) * 8):
+            byte = bits[(at >> np.uint64(3)).astype(np.int64)]
+            stored_here &= ((byte >> (at & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+        active = active[stored_here]
+        found[active] = level
+    return found
+
+
+def filter_size(entries: int, most_bytes: int = MAX_SEGMENT_BYTES) -> tuple[int, int]:
+    """How many segments hold so many entries, a power of two, and the bytes of each."""
+    segments = MIN_SEGMENTS
+    while entries * BITS_PER_ENTRY > segments * most_bytes * 8:
+        segments *= 2
+    return segments, max(-(-entries * BITS_PER_ENTRY // (8 * segments)), 64)
+
+
+def filter_segments(counts: DataFrame, segments: int, segment_bytes: int) -> DataFrame:
+    """(segment, block, data): the bits of each segment that stores any (gram, level) row; block is -1."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_segments: dict[int, np.ndarray] = {}
+        filled: dict[int, np.ndarray] = {}
         for batch in batches:
             grams = batch.column(0).to_numpy().view(np.uint64)
             levels = batch.column(1).to_numpy()
             for level in range(1, int(levels.max(initial=0)) + 1):
                 own = grams[levels >= level]
-                segments = (own % np.uint64(SEGMENTS)).astype(np.int64)
+                numbers = (own % np.uint64(segments)).astype(np.int64)
                 for place in _places(own, level, segment_bytes * 8):
-                    for segment in np.unique(segments):
-                        bits = open_segments.setdefault(int(segment), np.zeros(segment_bytes, np.uint8))
-                        at = place[segments == segment]
+                    for number in np.unique(numbers):
+                        bits = filled.setdefault(int(number), np.zeros(segment_bytes, np.uint8))
+                        at = place[numbers == number]
                         np.bitwise_or.at(bits, (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
-        if open_segments:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(open_segments)), pa.array([b.tobytes() for b in open_segments.values()], pa.binary())],
-                ["segment", "bits"],
-            )
+        for number, bits in filled.items():
+            yield _message([number], -1, [bits.tobytes()])
+
+    dealt = counts.select("gram", "level").repartition(segments, F.pmod("gram", F.lit(segments)))
+    return dealt.mapInArrow(fill, _MESSAGE)
+
+
+_MESSAGE = "segment bigint, block bigint, data binary"
+
+
+def _message(segments: list[int], block: int, data: list[bytes]) -> pa.RecordBatch:
+    columns = [pa.array(segments, pa.int64()), pa.array([block] * len(data), pa.int64()), pa.array(data, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["segment", "block", "data"])
+
+
+def text_blocks(rows: DataFrame) -> DataFrame:
+    """(block, id, text, held_out): runs of rows of about half a megabyte, or one longer text, as arrays."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, offsets in text_slices(batch.column(1)):
+                n = len(offsets) - 1
+                lists = [pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), c) for c in batch.slice(first, n).columns]
+                yield pa.RecordBatch.from_arrays(lists, ["id", "text", "held_out"])
 
-    segment = F.pmod(F.expr("gram"), F.lit(SEGMENTS))
-    dealt = counts.select("gram", "level").repartition(segment)
-    filled = dealt.mapInArrow(fill, "segment bigint, bits binary").toArrow()
-    bits = np.zeros(SEGMENTS * segment_bytes, np.uint8)
-    for number, own in zip(filled["segment"].to_pylist(), filled["bits"], strict=True):
-        bits[number * segment_bytes : (number + 1) * segment_bytes] = np.frombuffer(own.as_buffer(), np.uint8)
-    return LogFrequencyFilter(bits, segment_bytes * 8)
+    kind = rows.schema["id"].dataType.simpleString()
+    blocks = rows.select("id", "text", "held_out").mapInArrow(gather, f"id array<{kind}>, text array<string>, held_out array<boolean>")
+    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+
+
+def _asked(tokens: np.ndarray, starts: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams of a block, sorted; their order by segment; and where each segment's part starts."""
+    grams = np.unique(np.concatenate([tokens, pairs_of(tokens, starts)[1]]))
+    numbers = grams % np.uint64(segments)
+    order = np.argsort(numbers, kind="stable")
+    return grams, order, np.searchsorted(numbers[order], np.arange(segments + 1, dtype=np.uint64))
+
+
+def block_levels(blocks: DataFrame, filled: DataFrame, segments: int) -> DataFrame:
+    """(block, levels): the levels of each block's n-grams, one byte each, as a list in segment order."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, texts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                for tokens, starts in token_slices(texts.values):
+                    grams, order, cuts = _asked(tokens, starts, segments)
+                    used = np.flatnonzero(np.diff(cuts))
+                    yield _message(used.tolist(), block, [grams[order[cuts[k] : cuts[k + 1]]].tobytes() for k in used])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, bits = -1, np.zeros(64, np.uint8)
+        for batch in batches:
+            for segment, block, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if block < 0:
+                    current, bits = segment, np.frombuffer(data, np.uint8)
+                else:
+                    grams = np.frombuffer(data, np.uint64)
+                    levels = read_levels(bits, grams) if segment == current else np.zeros(len(grams), np.uint8)
+                    yield _message([segment], block, [levels.tobytes()])
+
+    questions = blocks.select("block", "text").mapInArrow(ask, _MESSAGE)
+    met = filled.unionByName(questions).repartition(segments, "segment").sortWithinPartitions("segment", "block")
+    answers = met.mapInArrow(answer, _MESSAGE).groupBy("block")
+    return answers.agg(F.sort_array(F.collect_list(F.struct("segment", "data")))["data"].alias("levels"))
 
 
 @dataclass
 class PairModel:
-    """The filter with what turns its levels into probabilities, and exact counts of common words."""
+    """The filter's size with what turns its levels into probabilities, and exact counts of common words."""
 
-    filter: LogFrequencyFilter
+    segments: int
+    segment_bytes: int
     tokens: int  # in training
     vocabulary: int
     estimated_tokens: float  # as the filter's levels give them
@@ -151,13 +202,13 @@ class PairModel:
     common: np.ndarray
     common_counts: np.ndarray
 
-    def log_probabilities(self, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it."""
+    def log_probabilities(self, tokens: np.ndarray, starts: np.ndarray, answers: bytes) -> np.ndarray:
+        """log10 of each token's probability after the one before it, from the levels of the block's n-grams."""
         before, pairs = pairs_of(tokens, starts)
-        known, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        times = estimate(self.filter.levels(known))[place]
-        own, first = times[: len(tokens)], times[len(tokens) :]
-        together = estimate(self.filter.levels(pairs))
+        grams, order, _ = _asked(tokens, starts, self.segments)
+        levels = np.zeros(len(grams), np.int64)
+        levels[order] = np.frombuffer(answers, np.uint8)
+        own, first, together = (estimate(levels[np.searchsorted(grams, x)]) for x in (tokens, before, pairs))
         alone = (own + ADDED) / (self.estimated_tokens + ADDED * (self.vocabulary + 1))
         after = np.minimum(together / np.maximum(2 * first, 1), 1.0)
         return np.log10((1 - self.pair_share) * alone + self.pair_share * after)
@@ -175,21 +226,15 @@ def estimate(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, np.exp2(levels - 1.0), 0.0)
 
 
-def train(counts: DataFrame, most_bytes: int = MAX_FILTER_BYTES) -> PairModel:
-    """A model from :func:`count_ngrams`.
+def with_levels(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("level", (F.floor(F.log2("times") + 1e-9) + 1).cast("int"))
 
-    Where the filter would pass ``most_bytes``, the rarest pairs are left to the single-word
-    counts, so that every stored n-gram keeps its bits.
-    """
-    levelled = counts.withColumn("level", (F.floor(F.log2("times") + 1e-9) + 1).cast("int"))
-    sizes = levelled.groupBy("words", "level").agg(F.count("*").alias("n"), F.sum("times").alias("times")).collect()
+
+def train(counts: DataFrame, most_bytes: int = MAX_SEGMENT_BYTES) -> PairModel:
+    """A model from :func:`count_ngrams`, with as many segments of ``most_bytes`` as all n-grams need."""
+    sizes = with_levels(counts).groupBy("words", "level").agg(F.count("*").alias("n"), F.sum("times").alias("times")).collect()
     words = [r for r in sizes if r.words == 1]
-    pairs = sorted((r for r in sizes if r.words == 2), key=lambda r: -r.level)
-    entries, lowest, held = sum(r.n * r.level for r in words), 99, 0
-    for r in pairs:
-        if (entries + r.n * r.level) * BITS_PER_ENTRY > most_bytes * 8:
-            break
-        entries, lowest, held = entries + r.n * r.level, r.level, held + r.times
+    held = sum(r.times for r in sizes if r.words == 2)
     tokens = sum(r.times for r in words)
     top = (
         counts.where("words = 1").orderBy(F.desc("times"), "gram").limit(CARRIED_WORDS).select("gram", "times").toArrow()
@@ -197,7 +242,7 @@ def train(counts: DataFrame, most_bytes: int = MAX_FILTER_BYTES) -> PairModel:
     common = top["gram"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(common)
     return PairModel(
-        build_filter(levelled.where((F.col("words") == 1) | (F.col("level") >= lowest)), entries, most_bytes),
+        *filter_size(sum(r.n * r.level for r in sizes), most_bytes),
         tokens,
         sum(r.n for r in words),
         float(sum(r.n * 2.0 ** (r.level - 1) for r in words)),
@@ -207,7 +252,7 @@ def train(counts: DataFrame, most_bytes: int = MAX_FILTER_BYTES) -> PairModel:
     )
 
 
-def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", most_bytes: int = MAX_SEGMENT_BYTES) -> DataFrame:
     """Train on the documents that are not held out, and score all of them.
 
     Returns held_out, n_tokens (words plus one end), n_known (tokens seen in training),
@@ -217,43 +262,33 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), is_held_out(F.col(id_column)).alias("held_out"))
     counts = stored(count_ngrams(rows.where(~F.col("held_out")), "text"), "ngram-counts")
-    model = train(counts)
+    model = train(counts, most_bytes)
+    blocks = text_blocks(rows)
+    filled = filter_segments(with_levels(counts), model.segments, model.segment_bytes)
+    answered = blocks.join(block_levels(blocks, filled, model.segments), "block")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[], [], [], [], []]
-            for tokens, starts in token_slices(batch.column(1)):
-                exact = own.exact(tokens)
-                rare = exact < 0
-                logs = np.where(rare, 0.0, np.log10(np.maximum(exact, 0) + ADDED))
-                found = own.log_probabilities(tokens, starts)
-                sums = (np.diff(starts), *(np.add.reduceat(x, starts[:-1]) for x in (~rare, logs, found)))
-                rest = np.add.reduceat(rare, starts[:-1])
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(rest)]).astype(np.int32)), pa.array(tokens[rare].view(np.int64))
-                )
-                for c, x in zip(columns, [*sums, lists], strict=True):
-                    c.append(x)
-            if columns[0]:
-                n, known, logs, found = (np.concatenate(c) for c in columns[:4])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0),
-                        batch.column(2),
-                        pa.array(n.astype(np.int64)),
-                        pa.array(known.astype(np.int64)),
-                        pa.array(logs),
-                        pa.array(found),
-                        pa.concat_arrays(columns[4]),
-                    ],
-                    ["id", "held_out", "n_tokens", "n_known", "logs", "score", "rare"],
-                )
+            for ids, texts, held_out, answers in zip(*batch.columns, strict=True):
+                for tokens, starts in token_slices(texts.values):
+                    exact = own.exact(tokens)
+                    rare = exact < 0
+                    logs = np.where(rare, 0.0, np.log10(np.maximum(exact, 0) + ADDED))
+                    found = own.log_probabilities(tokens, starts, b"".join(answers.as_py()))
+                    logs, found, rest = (np.add.reduceat(x, starts[:-1]) for x in (logs, found, rare.astype(np.int64)))
+                    lists = pa.ListArray.from_arrays(
+                        pa.array(np.concatenate([[0], np.cumsum(rest)]).astype(np.int32)), pa.array(tokens[rare].view(np.int64))
+                    )
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.values, held_out.values, pa.array(np.diff(starts)), pa.array(np.diff(starts) - rest), pa.array(logs), pa.array(found), lists],
+                        ["id", "held_out", "n_tokens", "n_known", "logs", "score", "rare"],
+                    )
 
     kind = docs.schema[id_column].dataType.simpleString()
     schema = f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, logs double, score double, rare array<bigint>"
-    scored = stored(rows.select("id", "text", "held_out").mapInArrow(score, schema), "scores")
+    scored = stored(answered.select("id", "text", "held_out", "levels").mapInArrow(score, schema), "scores")
     numbered = scored.withColumn("row", F.monotonically_increasing_id())
     words = counts.where("words = 1").select("gram", "times")
     rest = (

@@ -161,6 +161,26 @@ def test_scores_and_held_out_gain(documents, empty):
     assert len(rows) == len(tokens) and scoring.score_documents(empty).count() == 0
 
 
+def test_every_pair_counts_in_a_filter_of_many_segments(documents):
+    tokens = {i: [*WORD.findall(t.translate(LOWER)), None] for i, t in texts_of(documents).items()}
+    training = [ws for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 5 != 1]
+    words = collections.Counter(w for ws in training for w in ws)
+    pairs = collections.Counter(p for ws in training for p in zip([None, *ws], ws, strict=False))
+    assert 10 * sum(n.bit_length() for n in (words + pairs).values()) > scoring.MIN_SEGMENTS * 256 * 8
+
+    def level(n):
+        return 1 << n.bit_length() >> 1
+
+    room = sum(map(level, words.values())) + 0.5 * (len(words) + 1)
+    off = 0.0
+    for r in scoring.score_documents(documents, most_bytes=256).collect():
+        ws = tokens[r.doc_id]
+        after = [min(level(pairs[a, b]) / max(2 * level(words[a]), 1), 1) for a, b in zip([None, *ws], ws, strict=False)]
+        want = sum(math.log10(0.5 * (level(words[w]) + 0.5) / room + 0.5 * p) for w, p in zip(ws, after, strict=True))
+        off += abs(r.score - want)
+    assert off / sum(map(len, tokens.values())) < 0.02  # the filter reads few counts too high
+
+
 def test_fingerprints_ignore_neighbours(documents):
     texts = texts_of(documents)
     rows = documents.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("f")).collect()
