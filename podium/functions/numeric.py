@@ -38,3 +38,20 @@ def read_number(col: Column | str, data_type: str = "float") -> Column:
     c = _as_col(col)
     t = trimmed(c)
     return F.when(reads_as_number(c), t.try_cast(data_type))
+
+
+def read_as(col: Column | str, data_type: str) -> Column:
+    """Read text as ``data_type``; text that does not fit the type gives NULL.
+
+    Text is taken as it is. Integers are decimal digits with an optional sign, floating numbers read as
+    :func:`read_number` says, other types as Spark casts them; all of these are trimmed first.
+    """
+    c = _as_col(col)
+    if data_type == "string":
+        return c
+    if data_type in ("float", "double"):
+        return read_number(c, data_type)
+    t = trimmed(c)
+    if data_type in ("tinyint", "smallint", "int", "bigint"):
+        return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(data_type))
+    return t.try_cast(data_type)

@@ -78,3 +78,20 @@ def layer_report(spark: SparkSession, frames: dict[str, DataFrame | None]) -> Da
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, on any Hadoop file system; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()) if fs.exists(folder) else []
+
+
+def list_versions(spark: SparkSession, path: str, prefix: str = "version=", complete: bool = True) -> list[int]:
+    """Version numbers of ``<path>/<prefix><n>`` folders; those whose write did not end only if not ``complete``."""
+    names = [n for n in subfolders(spark, path) if n.startswith(prefix)]
+    if complete and names:
+        marks = [spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS") for n in names]
+        fs = marks[0].getFileSystem(spark._jsc.hadoopConfiguration())
+        names = [n for n, mark in zip(names, marks, strict=True) if fs.exists(mark)]
+    return sorted(int(n[len(prefix):]) for n in names)
