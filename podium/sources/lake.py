@@ -95,3 +95,9 @@ def list_versions(spark: SparkSession, path: str, prefix: str = "version=", comp
         fs = marks[0].getFileSystem(spark._jsc.hadoopConfiguration())
         names = [n for n, mark in zip(names, marks, strict=True) if fs.exists(mark)]
     return sorted(int(n[len(prefix):]) for n in names)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
