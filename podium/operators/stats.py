@@ -1,16 +1,14 @@
 """Enrichment of result facts with the athlete dimension, and group statistics.
 
-The statistics are computed with eager (pre-join) aggregation: facts are first
-reduced to one row per athlete and fact-side group, and the prepared
-dimension to one row per athlete and dimension-side group, before the join on
-``athlete_id``. The join then pairs at most a handful of rows per athlete, so
+The prepared dimension is reduced to one row per athlete and sex before the join on
+``athlete_id``; facts are joined as they are. So
 
-* a hot athlete holding a large share of the facts is collapsed map-side
-  before any shuffle instead of landing in one join task;
 * repeated dimension rows multiply counts arithmetically (``_n * _m``) instead
   of multiplying rows;
-* every joined row is a distinct athlete within its group, which makes the
-  distinct-athlete count an ordinary count.
+* partial aggregation after the join shrinks the one shuffle that all facts need,
+  also for an athlete or group that holds a large share of them.
+
+Distinct athletes are counted from facts that are reduced per athlete as well.
 
 Whether the join is broadcast is left to adaptive execution, which decides on
 the measured size of the shuffled dimension partials.

@@ -126,7 +126,7 @@ class BatchStatsJob:
         started = time.monotonic()
         spark = batch.sparkSession
         raw = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        stats = None
+        stats, in_table = None, False
         row: dict = {"status": "empty", "input_rows": 0, "valid_rows": 0, "output_rows": 0, "topic_rows": 0,
                      "table_rows": 0, "topic_attempts": 0, "table_attempts": 0, "topic_ok": False, "table_ok": False}
         try:
@@ -149,13 +149,13 @@ class BatchStatsJob:
                 results: dict[str, Delivery] = deliver(stats, batch_id, row["output_rows"], self.sinks, self.retry)
                 for name, d in results.items():
                     row[f"{name}_rows"], row[f"{name}_attempts"], row[f"{name}_ok"] = d.rows, d.attempts, d.ok
+                in_table = any(d.ok for name, d in results.items() if name != "topic")
                 failed = [n for n, d in results.items() if not d.ok]
                 row["status"] = "failed" if failed else "written"
                 if failed:
                     row["error"] = "; ".join(f"{n}: {results[n].error or 'skipped'}" for n in failed)
                     if self.on_error == "raise":
                         raise DeliveryFailed(row["error"])
-                    in_table = any(d.ok for name, d in results.items() if name != "topic")
                     if not in_table and self.dead_letter is not None:
                         self.dead_letter.write(raw.select(*DEAD_LETTER_COLUMNS), batch_id)
                 if self.after_delivery is not None:
@@ -165,7 +165,8 @@ class BatchStatsJob:
             log.error("batch %d failed: %s", batch_id, exc)
             if self.on_error == "raise":
                 raise
-            if self.dead_letter is not None:
+            # Records whose results are in the table would count twice once they are replayed.
+            if not in_table and self.dead_letter is not None:
                 self.dead_letter.write(raw.select(*DEAD_LETTER_COLUMNS), batch_id)
         finally:
             row["snapshot_version"] = self.dimension.version

@@ -75,3 +75,14 @@ def test_keep_prefers_rows_with_a_known_order(spark):
     for keep, want in (("first", {1: "a", 2: "c"}), ("last", {1: "a", 2: "d"})):
         assert {r.k: r.v for r in dedup_keep(rows, ["k"], ["o"], keep).collect()} == want
     assert dedup_keep(rows, ["k"], ["o"]).where(F.col("k").isNull()).count() == 0
+
+
+def test_delivered_results_are_not_dead_lettered_after_a_later_error(spark, stream, tmp_path):
+    run, _ = stream
+
+    def fail(batch_id):
+        raise OSError("after delivery")
+
+    dead, table = BatchTable(f"{tmp_path}/dead"), BatchTable(f"{tmp_path}/results")
+    run(table, on_error="continue", dead_letter=dead, after_delivery=fail)
+    assert table.read(spark).count() > 0 and not (tmp_path / "dead").exists()
