@@ -7,10 +7,12 @@ import os
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from podium.llm import chat, fingerprints, jaccard, licenses, mixing, packing, pii, quality, repeats, scoring
+from podium.llm.words import word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -161,24 +163,34 @@ def test_scores_and_held_out_gain(documents, empty):
     assert len(rows) == len(tokens) and scoring.score_documents(empty).count() == 0
 
 
-def test_every_pair_counts_in_a_filter_of_many_segments(documents):
+def test_pair_scores_do_not_depend_on_passes(documents):
     tokens = {i: [*WORD.findall(t.translate(LOWER)), None] for i, t in texts_of(documents).items()}
     training = [ws for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 5 != 1]
     words = collections.Counter(w for ws in training for w in ws)
-    pairs = collections.Counter(p for ws in training for p in zip([None, *ws], ws, strict=False))
-    assert 10 * sum(n.bit_length() for n in (words + pairs).values()) > scoring.MIN_SEGMENTS * 256 * 8
+    few = scoring.ModelSize(carried_words=200, segment_ngrams=500, broadcast_bytes=8_000)
+    carried = {r.gram for r in scoring.count_words(documents.where(~scoring.is_held_out(F.col("doc_id")))).orderBy(F.desc("times"), "gram").limit(200).collect()}
+    every = sorted({w for ws in tokens.values() for w in ws if w is not None})
+    names = {w: int(h[0].astype("int64")) for w, h in zip(every, word_hashes(pa.array(every)), strict=True)} | {None: int(scoring.END)}
+
+    def before(ws):
+        return [w if names[w] in carried else "rare word" for w in [None, *ws[:-1]]]
+
+    pairs = collections.Counter(p for ws in training for p in zip(before(ws), ws, strict=True))
+    contexts = collections.Counter(w for ws in training for w in before(ws))
 
     def level(n):
         return 1 << n.bit_length() >> 1
 
-    room = sum(map(level, words.values())) + 0.5 * (len(words) + 1)
+    room = sum(words.values()) + 0.5 * (len(words) + 1)
+    one_pass = {r.doc_id: r.score for r in scoring.score_documents(documents, size=scoring.ModelSize(200, 500)).collect()}
     off = 0.0
-    for r in scoring.score_documents(documents, most_bytes=256).collect():
+    for r in scoring.score_documents(documents, size=few).collect():
         ws = tokens[r.doc_id]
-        after = [min(level(pairs[a, b]) / max(2 * level(words[a]), 1), 1) for a, b in zip([None, *ws], ws, strict=False)]
-        want = sum(math.log10(0.5 * (level(words[w]) + 0.5) / room + 0.5 * p) for w, p in zip(ws, after, strict=True))
-        off += abs(r.score - want)
-    assert off / sum(map(len, tokens.values())) < 0.02  # the filter reads few counts too high
+        own = [words[w] if names[w] in carried else level(words[w]) for w in ws]
+        after = [level(pairs[p]) / max(contexts[p[0]], 1) for p in zip(before(ws), ws, strict=True)]
+        off += abs(r.score - sum(math.log10(0.5 * (n + 0.5) / room + 0.5 * p) for n, p in zip(own, after, strict=True)))
+        assert r.score == pytest.approx(one_pass[r.doc_id])
+    assert off / sum(map(len, tokens.values())) < 0.03  # the filter reads few counts too high
 
 
 def test_fingerprints_ignore_neighbours(documents):
