@@ -61,6 +61,10 @@ class BatchTable(Sink):
         cols = ["batch_id"] + [c for c in df.columns if c != "batch_id"]
         return df.withColumn("batch_id", F.col("batch_id").cast("bigint")).select(*cols)
 
+    def read_as(self, spark, schema: str) -> DataFrame:
+        """The table under a declared schema, which also reads one that has no rows yet."""
+        return spark.read.schema(schema).parquet(self.path)
+
 
 class JdbcTable(Sink):
     """Appends each batch, tagged with its batch id, to a database table."""
