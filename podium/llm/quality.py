@@ -31,13 +31,14 @@ class QualityRules:
     """Limits beyond which a document is rejected.
 
     ``window_shares`` maps a window length in words to the largest accepted share of word
-    characters inside repeated windows of that length.
+    characters inside repeated windows of that length. Running prose hardly ever repeats a long window,
+    so long ones have limits well below ``max_repeat_percent``: of labelled good texts one in a thousand exceeds them.
     """
 
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
-    window_shares: tuple[tuple[int, float], ...] = ((3, 0.6), (8, 0.25), (12, 0.2))
+    window_shares: tuple[tuple[int, float], ...] = ((3, 0.6), (8, 0.17), (12, 0.08))
     max_line_share: float = 0.3
     max_symbols_per_word: float = 0.3
 

@@ -40,6 +40,15 @@ def test_quality_counts(documents, empty):
     assert quality.keep_good(empty).count() == quality.quality_report(empty).count() == 0
 
 
+def test_long_windows_reject_what_the_short_ones_pass(spark):
+    # Made-up words; the second text says the same 15 of them twice.
+    words = [f"word{k}" for k in range(200)]
+    texts = [(1, " ".join(words)), (2, " ".join(words[:100] + words[20:35] + words[100:])), (3, " ".join(words[:100] + words[20:26] + words[100:]))]
+    found = {r.doc_id: r for r in quality.quality_report(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}
+    assert [found[k].base_failed for k in (1, 2, 3)] == [False] * 3
+    assert [found[k].kept for k in (1, 2, 3)] == [True, False, True]
+
+
 def brute_groups(texts):
     sets = {}
     for i, text in texts.items():
