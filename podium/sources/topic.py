@@ -26,13 +26,20 @@ class Topic:
     """A named topic.
 
     ``kafka`` holds ``kafka.*`` connection options (bootstrap servers, security
-    settings); without them ``path`` names the Parquet log folder.
+    settings); without them ``path`` names the Parquet log folder, written in files
+    of at most ``records_per_file`` records where that is given.
     """
 
     name: str
     path: str | None = None
     kafka: Mapping[str, str] = field(default_factory=dict)
     partitions: int = 2
+    records_per_file: int | None = None
+
+    @property
+    def file_options(self) -> dict[str, int]:
+        """Writer options for the Parquet log."""
+        return {"maxRecordsPerFile": self.records_per_file} if self.records_per_file else {}
 
     @property
     def on_broker(self) -> bool:
@@ -68,9 +75,9 @@ def stream_topic(
 ) -> DataFrame:
     """The topic as a streaming DataFrame.
 
-    On a broker the intake per micro-batch is capped by
-    ``max_records_per_trigger``; on a Parquet log by ``max_files_per_trigger``
-    (files are taken oldest first).
+    ``max_records_per_trigger`` caps the intake per micro-batch. A Parquet log is read in whole
+    files, oldest first, so there it needs a topic with at most that many ``records_per_file``;
+    ``max_files_per_trigger`` caps the files instead.
     """
     if topic.on_broker:
         reader = (
@@ -84,6 +91,11 @@ def stream_topic(
         if max_records_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_records_per_trigger))
         return reader.load().select(*TOPIC_COLUMNS)
+    if max_records_per_trigger:
+        if not topic.records_per_file or topic.records_per_file > max_records_per_trigger:
+            raise ValueError(f"a log takes {max_records_per_trigger} records a batch only if its files hold no more")
+        fitting = max_records_per_trigger // topic.records_per_file
+        max_files_per_trigger = min(fitting, max_files_per_trigger or fitting)
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -124,4 +136,14 @@ def publish(messages: DataFrame, topic: Topic, batch_id: int | None = None) -> N
         out.write.format("kafka").options(**topic.kafka).option("topic", topic.name).save()
         return
     part = f"batch-{batch_id}" if batch_id is not None else f"write-{uuid.uuid4().hex}"
-    as_records(messages, topic).write.mode("overwrite").parquet(f"{topic.path.rstrip('/')}/{part}")
+    as_records(messages, topic).write.mode("overwrite").options(**topic.file_options).parquet(f"{topic.path.rstrip('/')}/{part}")
+
+
+def append_records(records: DataFrame, topic: Topic) -> None:
+    """Append records that have their partition and offset to the topic's Parquet log, as they are.
+
+    One task writes a partition from its first offset to its last, as a broker would, so that a
+    stream, which takes older files first, meets the offsets of each partition in order.
+    """
+    ordered = records.select(*TOPIC_COLUMNS).repartition("partition").sortWithinPartitions("partition", "offset")
+    ordered.write.options(**topic.file_options).parquet(f"{topic.path.rstrip('/')}/write-{uuid.uuid4().hex}")
