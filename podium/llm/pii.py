@@ -1,11 +1,12 @@
 """Personal data in text: e-mail addresses, IP addresses, card and phone numbers, plain or disguised.
 
 Plain identifiers are matched in the text as written. For disguised ones a transducer rewrites
-the text (homoglyphs to ASCII, spelled digits to digits, "at" and "dot" written out or in
-brackets to ``@`` and ``.``) while keeping, for each character of the result, the span of source
-characters it came from. The same identifier patterns run over the rewritten text and every hit
-is mapped back to source characters. A disguised hit is added only where it does not touch a
-plain one. A written "at" before an ordinary domain, as in ``look at example.com``, is read as ``@``
+the text (invisible characters dropped, homoglyphs to ASCII, spelled digits to digits, "at" and
+"dot" written out or in brackets to ``@`` and ``.``, in English, French, German and Spanish) while
+keeping, for each character of the result, the span of source characters it came from. The same
+identifier patterns run over the rewritten text and every hit is mapped back to source characters.
+A disguised hit is added where it does not touch a plain one, or is the word that a plain one is
+only a part of. A written "at" before an ordinary domain, as in ``look at example.com``, is read as ``@``
 only where the words around it speak for an address.
 
 Each text is read by itself, so the work is one pass over the table without a shuffle.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -44,6 +46,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+_SPACE = re.compile(r"\s")
 
 
 def find_emails(text: str) -> Iterator[tuple[int, int]]:
@@ -98,47 +101,69 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(Span(a, rank, b) for rank, find in enumerate(FINDERS) for a, b in find(text))
 
 
-# Letters of other scripts and widths that print like ASCII ones.
-HOMOGLYPHS = str.maketrans(
-    {
-        **dict(zip("АВЕКМНОРСТХаеорсухіѕј", "ABEKMHOPCTXaeopcyxisj", strict=True)),
-        **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧο", "ABEZHIKMNOPTYXo", strict=True)),
-        **{chr(0xFEE0 + c): chr(c) for c in range(0x21, 0x7F)},
-        "․": ".",
-        "。": ".",
-        "‑": "-",
-        "–": "-",
-    }
-)
+class Lookalikes(dict):
+    """Characters that print like an ASCII one, for ``str.translate``.
+
+    Styled, wide and spacing variants come from Unicode's compatibility forms; letters of other scripts are listed.
+    """
 
-# Digit words, read as digits inside a run of at least three digits or digit words.
-DIGIT_WORDS = {
-    "zero": "0",
-    "oh": "0",
-    "one": "1",
-    "two": "2",
-    "three": "3",
-    "four": "4",
-    "five": "5",
-    "six": "6",
-    "seven": "7",
-    "eight": "8",
-    "nine": "9",
+    def __missing__(self, code: int) -> int:
+        form = unicodedata.normalize("NFKC", chr(code))
+        self[code] = ord(form) if len(form) == 1 and form.isascii() else code
+        return self[code]
+
+
+HOMOGLYPHS = Lookalikes(
+    str.maketrans(
+        {
+            **dict(zip("АВЕКМНОРСТХаеорсухіѕј", "ABEKMHOPCTXaeopcyxisj", strict=True)),
+            **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧο", "ABEZHIKMNOPTYXo", strict=True)),
+            "。": ".",
+            "‑": "-",
+            "–": "-",
+        }
+    )
+)
+# Soft hyphen, zero-width spaces and joiners, word joiner, byte order mark.
+_INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
+
+# Digit words from zero to nine, read as digits inside a run of at least three digits or digit words.
+DIGIT_WORDS = {"oh": "0"} | {
+    word: str(digit)
+    for words in (
+        "zero one two three four five six seven eight nine",
+        "zéro un deux trois quatre cinq six sept huit neuf",
+        "null eins zwei drei vier fünf sechs sieben acht neun",
+        "cero uno dos tres cuatro cinco seis siete ocho nueve",
+    )
+    for digit, word in enumerate(words.split())
 }
 
 _DIGIT = r"(?:[0-9]++|" + "|".join(DIGIT_WORDS) + ")"
+_AT_SIGN = "arobase|arroba|klammeraffe|ät"
+_POINT = "punkt|point|punto"
+_BRACKETED_AT = rf"\s*[\[({{<]\s*(?:at|@|{_AT_SIGN})\s*[\])}}>]\s*"
+_BRACKETED_DOT = rf"\s*[\[({{<]\s*(?:dot|\.|{_POINT})\s*[\])}}>]\s*"
+# Ends of host names. The second list holds those that are also words which may follow "at some point".
+_ENDING = "com|org|net|info|edu|gov|eu|io|de|ch|fr|mx|ar|cl|uk"
+_WORDLIKE_ENDING = "at|be|co|es|it|us"
+_HOST_START = r"[a-z0-9-]++(?:\.[a-z0-9-]++)*+"
 _DISGUISES = re.compile(
-    r"(?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]++(?:\.[a-z0-9-]++)*+(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]|\s+dot\s)))"
+    rf"(?P<at>{_BRACKETED_AT}"
+    rf"|(?<=[a-z0-9])\s+at\s+(?={_HOST_START}(?:{_BRACKETED_DOT}|\s+dot\s|\s+(?:{_POINT})\s+(?:{_ENDING})\b))"
+    rf"|(?<=[a-z0-9])\s+(?:{_AT_SIGN})\s+(?=[a-z0-9-]++(?:\.[a-z0-9]|{_BRACKETED_DOT}|\s+(?:dot|{_POINT})\s)))"
     r"|(?P<perhaps_at>(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]++\.[a-z0-9]))"
-    r"|(?P<dot>\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))"
-    r"|(?P<plus>\bplus\s+(?=" + _DIGIT + r"\b))"
-    r"|(?P<digits>\b" + _DIGIT + r"(?:[ -]" + _DIGIT + r"){2,}\b)",
+    rf"|(?P<dot>{_BRACKETED_DOT}|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9])"
+    rf"|(?<=[a-z0-9])\s+(?:{_POINT})\s+(?=[0-9]|(?:{_ENDING}|{_WORDLIKE_ENDING})\b"
+    rf"|[a-z0-9_-]++(?:{_BRACKETED_AT}|\s+(?:at|{_AT_SIGN}|{_POINT})\s|@)))"
+    rf"|(?P<plus>\b(?:plus|más)\s+(?={_DIGIT}\b))"
+    rf"|(?P<digits>\b{_DIGIT}(?:[ -]{_DIGIT}){{2,}}\b)",
     re.IGNORECASE,
 )
-_BRACKETED = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]")
-_TWO_DIGITS = re.compile(r"(?:" + "|".join(DIGIT_WORDS) + r")[ -]" + _DIGIT)
-_LOOKALIKE = re.compile("[" + "".join(map(chr, HOMOGLYPHS)).replace("-", "") + "]")
-_WORD_OR_OTHER = re.compile("|".join(DIGIT_WORDS) + r"|.", re.IGNORECASE | re.DOTALL)
+_BRACKETED = re.compile(rf"[\[({{<]\s*(?:at|@|dot|\.|{_AT_SIGN}|{_POINT})\s*[\])}}>]")
+_WRITTEN_SIGN = re.compile(rf"\s(?:dot|{_AT_SIGN})\s|\sat\s+[a-z0-9-]++(?:\.[a-z0-9]|\s+(?:{_POINT})\s)|[0-9]\s+(?:{_POINT})\s+[0-9]")
+_THREE_DIGITS = re.compile(rf"\b(?:{'|'.join(DIGIT_WORDS)})[ -]{_DIGIT}[ -]{_DIGIT}\b")
+_WORD_OR_OTHER = re.compile("|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + r"|.", re.IGNORECASE | re.DOTALL)
 
 
 MAIL_HOSTS = frozenset(
@@ -183,11 +208,10 @@ def may_be_disguised(text: str) -> bool:
     """A quick look for any sign that :func:`deobfuscate` would change ``text``."""
     lower = text.lower()
     return bool(
-        re.search(r"\sdot\s", lower)
-        or re.search(r"\sat\s+[a-z0-9-]++\.[a-z0-9]", lower)
+        _WRITTEN_SIGN.search(lower)
         or _BRACKETED.search(lower)
-        or (not text.isascii() and _LOOKALIKE.search(text))
-        or (any(f"{w} " in lower or f"{w}-" in lower for w in DIGIT_WORDS) and _TWO_DIGITS.search(lower))
+        or _THREE_DIGITS.search(lower)
+        or (not text.isascii() and (text.translate(HOMOGLYPHS) != text or _INVISIBLE.search(text)))
     )
 
 
@@ -201,7 +225,10 @@ class Rewritten(NamedTuple):
 
 def deobfuscate(text: str) -> Rewritten:
     """Undo disguises, keeping where each character came from."""
-    plain = text.translate(HOMOGLYPHS)
+    places = range(len(text))
+    if _INVISIBLE.search(text):
+        places = [i for i in places if not _INVISIBLE.match(text, i)]
+    plain = "".join([text[i] for i in places]).translate(HOMOGLYPHS) if len(places) < len(text) else text.translate(HOMOGLYPHS)
     out: list[str] = []
     starts: list[int] = []
     ends: list[int] = []
@@ -209,11 +236,11 @@ def deobfuscate(text: str) -> Rewritten:
     def put(piece: str, start: int, end: int) -> None:
         out.append(piece)
         if len(piece) == end - start:
-            starts.extend(range(start, end))
-            ends.extend(range(start + 1, end + 1))
+            starts.extend(places[start:end])
+            ends.extend([i + 1 for i in places[start:end]])
         else:
-            starts.extend([start] * len(piece))
-            ends.extend([end] * len(piece))
+            starts.extend([places[start]] * len(piece))
+            ends.extend([places[end - 1] + 1] * len(piece))
 
     done = 0
     for m in _DISGUISES.finditer(plain):
@@ -231,7 +258,11 @@ def deobfuscate(text: str) -> Rewritten:
 
 
 def hidden_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that only show once disguises are undone, apart from those in ``plain``."""
+    """Identifiers that only show once disguises are undone, apart from those in ``plain``.
+
+    One that touches plain ones counts if it is a single word around them, as where an invisible
+    character or a foreign letter hides the start of an address.
+    """
     if not may_be_disguised(text):
         return []
     clear = deobfuscate(text)
@@ -241,7 +272,9 @@ def hidden_spans(text: str, plain: list[Span]) -> list[Span]:
         for a, b in find(clear.text):
             span = Span(clear.starts[a], rank, clear.ends[b - 1])
             written = text[span.start : span.end]
-            if written != clear.text[a:b] and all(span.end <= s or span.start >= e for s, e in taken):
+            touched = [(s, e) for s, e in taken if span.end > s and span.start < e]
+            around = all(span.start <= s and e <= span.end and e - s < len(written) for s, e in touched)
+            if written != clear.text[a:b] and (not touched or (around and not _SPACE.search(written))):
                 added.append(span)
                 taken.append((span.start, span.end))
     return added

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 
@@ -140,6 +141,67 @@ def test_personal_data_plain_and_disguised(spark, empty):
     assert pii.find_personal_data(empty).count() == pii.redact_documents(empty).count() == 0
 
 
+def test_personal_data_in_four_languages_and_scripts():
+    # Made-up identifiers, none of them real; clean sentences follow each form.
+    cases = {
+        "schreib an muster at beispiel punkt de bitte": ["muster at beispiel punkt de"],
+        "muster (ät) beispiel (punkt) at": ["muster (ät) beispiel (punkt) at"],
+        "Der Punkt am Ende, at some point in time, at this point at night": [],
+        "à jean point dupont arobase exemple point fr, merci": ["jean point dupont arobase exemple point fr"],
+        "du point de vue de Jean, un point com un": [],
+        "a juan arroba ejemplo punto es": ["juan arroba ejemplo punto es"],
+        "juan arroba ejemplo.es": ["juan arroba ejemplo.es"],
+        "el punto es que una arroba pesa once kilos": [],
+        "plus vier neun drei null eins zwei drei vier fünf sechs": ["plus vier neun drei null eins zwei drei vier fünf sechs"],
+        "más tres cuatro nueve uno uno dos tres cuatro cinco seis": ["más tres cuatro nueve uno uno dos tres cuatro cinco seis"],
+        "plus trois trois un deux trois quatre cinq six sept huit": ["plus trois trois un deux trois quatre cinq six sept huit"],
+        "eins zwei drei, un deux trois, uno dos tres": [],
+        "10 punkt 0 punkt 0 punkt 7": ["10 punkt 0 punkt 0 punkt 7"],
+        "𝐣𝐚𝐧𝐞@𝐦𝐚𝐢𝐥.𝐨𝐫𝐠 schreibt": ["𝐣𝐚𝐧𝐞@𝐦𝐚𝐢𝐥.𝐨𝐫𝐠"],
+        "an +49\u00a030\u00a012345678": ["+49\u00a030\u00a012345678"],
+        "so j\u200bane@mail.org": ["ane@mail.org", "j\u200bane@mail.org"],
+        "j@mail.org dot net": ["j@mail.org"],
+        "na\u00adtür\u200blich – ½ m² …": [],
+    }
+    for text, want in cases.items():
+        plain = pii.plain_spans(text)
+        spans = plain + pii.hidden_spans(text, plain)
+        assert [text[s.start : s.end] for s in spans] == want
+    assert pii.redact("so j\u200bane@mail.org!", [pii.Span(5, 0, 17), pii.Span(3, 0, 17)]) == "so [EMAIL]!"
+
+
+# The plain identifiers as patterns say them, each kind read from left to right.
+PLAIN = (
+    r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    r"[0-9]([\x20-]?[0-9])+",
+    r"\+[0-9][\x20().0-9-]+[0-9]",
+)
+
+
+def test_plain_identifiers_match_their_patterns():
+    rng = random.Random(5)
+
+    def passes(rank, found):
+        digits = re.sub("[^0-9]", "", found)
+        doubled = [int(d) * 2 if i % 2 else int(d) for i, d in enumerate(reversed(digits))]
+        return (
+            True,
+            rank == 1 and all(int(p) <= 255 for p in found.split(".")),
+            14 <= len(digits) <= 19 and sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0,
+            10 <= len(digits) <= 15,
+        )[rank]
+
+    found = 0
+    for alphabet in ("ab@.-", "019.", "0123456789 -", "+123 ().-", "a1@.+ -(", "é٣1.@a"):
+        for _ in range(1500):
+            text = "".join(rng.choices(alphabet, k=rng.randint(1, 60)))
+            want = sorted((m.start(), k, m.end()) for k, p in enumerate(PLAIN) for m in re.finditer(p, text) if passes(k, m[0]))
+            assert pii.plain_spans(text) == want
+            found += len(want)
+    assert found > 1000
+
+
 def test_licenses(spark, empty):
     notice = dict(licenses.TEMPLATES)["isc"]
     rows = [
