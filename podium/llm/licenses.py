@@ -4,8 +4,9 @@ The word sequences of all templates form one generalised suffix automaton. Strea
 words through it gives, at every word, the longest run ending there that occurs in some template
 (the matching statistics) in one step per word. Long runs are then chained into the template
 spans they cover: runs that follow each other in both the document and the template add up, and a
-template counts as found where enough of it is covered. Short phrases that name a licence are
-templates too, found where all their words stand in a row.
+template counts as found where enough of it is covered. A template is one section of a licence, so a
+quoted warranty paragraph is found by itself. Short phrases that name a licence are sequences of the
+automaton too, found where all their words stand in a row.
 
 The automaton is built from a fixed list of templates and travels with the task; documents are
 read one by one, so the work is one pass over the table without a shuffle.
@@ -20,39 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from podium.llm.license_texts import BORROWED, NAMES, PHRASES, SECTIONS
 from podium.llm.words import ALPHANUMERIC, word_hashes
 from podium.sources.tables import read_table
 
-# Short phrases that state a licence, and the label each gives.
-PHRASES = {
-    "under the mit license": "mit",
-    "apache license version 2": "apache-2",
-    "cc by nc": "cc-by-nc",
-}
-
-# Labels with opening passages of common licences and notices that they are known by.
-TEMPLATES = (
-    ("gpl-3", "under the GNU General Public License, version 3"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-    "associated documentation files (the Software), to deal in the Software without restriction, including without "
-    "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-    "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"),
-    ("apache-2", "you may not use this file except in compliance with the License. You may obtain a copy of the License "
-    "at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software "
-    "distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-    "that the following conditions are met: Redistributions of source code must retain the above copyright notice, "
-    "this list of conditions and the following disclaimer"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-    "Public License as published by the Free Software Foundation, either version"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
-    "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/"),
-    ("unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
-    "modify, publish, use, compile, sell, or distribute this software"),
-)
-
 MIN_RUN = 4
 MIN_COVER = 0.6
 MAX_GAP = 12
@@ -138,19 +110,22 @@ class SuffixAutomaton:
 
 @dataclass
 class Scan:
-    """What one text holds: places of whole phrases, and the covered share of each template."""
+    """What one text holds: places of whole phrases, and places that quote a template, with the share they cover."""
 
     n_words: int
-    phrases: list[tuple[int, int]] = field(default_factory=list)  # (first word, phrase number)
-    cover: dict[int, float] = field(default_factory=dict)
+    phrases: list[tuple[int, int]] = field(default_factory=list)  # (first word, sequence number)
+    quotes: list[tuple[int, int, int, float]] = field(default_factory=list)  # (first word, last word, sequence number, share)
 
 
 class LicenseScanner:
-    """Finds phrases and templates, each given as text with its label."""
+    """Finds phrases and templates, each given as text with its label.
+
+    Sequences are numbered in the order given; those of the first ``n_phrases`` are phrases.
+    """
 
-    def __init__(self, phrases: Mapping[str, str], templates: Sequence[tuple[str, str]]):
-        self.labels = [*phrases.values(), *(label for label, _ in templates)]
-        sequences = [words_of(t) for t in [*phrases, *(text for _, text in templates)]]
+    def __init__(self, phrases: Sequence[tuple[str, str]], templates: Sequence[tuple[str, str]]):
+        self.labels = [label for label, _ in [*phrases, *templates]]
+        sequences = [words_of(text) for _, text in [*phrases, *templates]]
         self.sizes = [len(s) for s in sequences]
         self.n_phrases = len(phrases)
         self.automaton = SuffixAutomaton(sequences)
@@ -179,24 +154,30 @@ class LicenseScanner:
             if before[1] >= MIN_RUN:
                 runs.append((end, before[1], before[0]))
         if runs:
-            found.cover = self._chain(runs)
+            found.quotes = list(self._chain(runs))
         return found
 
-    def _chain(self, runs: list[tuple[int, int, int]]) -> dict[int, float]:
-        """The largest share of each template covered by runs in the same order in text and template."""
-        best: dict[int, float] = {}
-        open_chains: dict[int, tuple[int, int, int]] = {}  # template: end in text, end in template, covered
+    def _chain(self, runs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, float]]:
+        """Join runs that follow each other in both text and template; a run that doesn't opens a new chain."""
+        chains: dict[int, tuple[int, int, int, int]] = {}  # template: first word, end in text, end in template, covered
+
+        def quote(number: int) -> tuple[int, int, int, float]:
+            first, end, _, covered = chains[number]
+            return first, end - 1, number, covered / self.sizes[number]
+
         for end, length, state in runs:
             for number, t_end in self.automaton.ends[state].items():
                 if number < self.n_phrases:
                     continue
-                d_last, t_last, covered = open_chains.get(number, (0, 0, 0))
-                fresh = min(length, t_end - t_last, end - d_last)
-                follows = covered and fresh > 0 and end - length - d_last <= MAX_GAP and t_end - length - t_last <= MAX_GAP
-                covered = covered + fresh if follows else length
-                open_chains[number] = (end, t_end, covered)
-                best[number] = max(best.get(number, 0.0), covered / self.sizes[number])
-        return best
+                if number in chains:
+                    first, d_last, t_last, covered = chains[number]
+                    fresh = min(length, t_end - t_last, end - d_last)
+                    if fresh > 0 and end - length - d_last <= MAX_GAP and t_end - length - t_last <= MAX_GAP:
+                        chains[number] = (first, end, t_end, covered + fresh)
+                        continue
+                    yield quote(number)
+                chains[number] = (end - length, end, t_end, length)
+        yield from map(quote, chains)
 
 
 def scan_licenses(
@@ -204,18 +185,24 @@ def scan_licenses(
     id_column: str = "doc_id",
     text_column: str = "text",
     stated: Mapping[str, str] = PHRASES,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    names: Mapping[str, str] = NAMES,
+    sections: Sequence[tuple[str, str]] = SECTIONS,
+    borrowed: Sequence[tuple[str, str]] = BORROWED,
     min_cover: float = MIN_COVER,
 ) -> DataFrame:
     """One row per document: places of the ``stated`` phrases and the labels found.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` come from the stated phrases
-    alone; ``labels`` adds templates covered to at least ``min_cover``, and ``score`` is the
-    largest covered share. Words are runs of letters and digits, in lower case. A NULL text reads
-    as empty. Repeated rows are each scanned; other columns are ignored.
+    alone. ``labels`` adds licences that are named in full, and those with a section of which at least
+    ``min_cover`` is quoted; ``borrowed`` sections only count where no other label is found. ``quotes``
+    lists these sections' places as ``label:first word:last word``, and ``score`` is the largest share
+    quoted, 1 for phrases and names. Words are runs of letters and digits, in lower case. A NULL text
+    reads as empty. Repeated rows are each scanned; other columns are ignored.
     """
-    scanner = docs.sparkSession.sparkContext.broadcast(LicenseScanner(stated, templates))
-    names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+    phrases = [(label, text) for text, label in [*stated.items(), *names.items()]]
+    scanner = docs.sparkSession.sparkContext.broadcast(LicenseScanner(phrases, [*sections, *borrowed]))
+    n_stated, first_borrowed = len(stated), len(phrases) + len(sections)
+    columns_out = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "quotes"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = scanner.value
@@ -223,10 +210,12 @@ def scan_licenses(
             rows = []
             for words in word_hashes(batch.column(1), ALPHANUMERIC):
                 found = tool.scan(words)
-                places = [p for p, _ in found.phrases]
-                base = {tool.labels[k] for _, k in found.phrases}
-                more = {tool.labels[k] for k, share in found.cover.items() if share >= min_cover}
-                score = max([0.0, *found.cover.values()]) if not places else 1.0
+                places = [p for p, k in found.phrases if k < n_stated]
+                base = {tool.labels[k] for _, k in found.phrases if k < n_stated}
+                quoted = sorted(q for q in found.quotes if q[3] >= min_cover)
+                own = {tool.labels[k] for _, k in found.phrases} | {tool.labels[q[2]] for q in quoted if q[2] < first_borrowed}
+                every = own or {tool.labels[q[2]] for q in quoted}
+                score = 1.0 if found.phrases else max((q[3] for q in found.quotes), default=0.0)
                 rows.append(
                     (
                         len(words),
@@ -234,18 +223,19 @@ def scan_licenses(
                         min(places, default=None),
                         max(places, default=None),
                         ",".join(sorted(base)),
-                        ",".join(sorted(base | more)),
+                        ",".join(sorted(every)),
                         min(score, 1.0),
+                        ",".join(f"{tool.labels[k]}:{first}:{last}" for first, last, k, _ in quoted if tool.labels[k] in every),
                     )
                 )
             if rows:
-                kinds = [*[pa.int64()] * 4, pa.string(), pa.string(), pa.float64()]
+                kinds = [*[pa.int64()] * 4, pa.string(), pa.string(), pa.float64(), pa.string()]
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [id_column, *names])
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [id_column, *columns_out])
 
     kind = docs.schema[id_column].dataType.simpleString()
     schema = f"`{id_column}` {kind}, n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
-    return docs.select(id_column, text_column).mapInArrow(search, schema + "base_labels string, labels string, score double")
+    return docs.select(id_column, text_column).mapInArrow(search, schema + "base_labels string, labels string, score double, quotes string")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

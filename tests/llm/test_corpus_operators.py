@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from podium.llm import chat, fingerprints, jaccard, licenses, mixing, packing, pii, quality, repeats, scoring
+from podium.llm import chat, fingerprints, jaccard, license_texts, licenses, mixing, packing, pii, quality, repeats, scoring
 from podium.llm.words import word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -203,7 +203,7 @@ def test_plain_identifiers_match_their_patterns():
 
 
 def test_licenses(spark, empty):
-    notice = dict(licenses.TEMPLATES)["isc"]
+    notice = next(text for label, text in license_texts.SECTIONS if label == "isc")
     rows = [
         (0, "x Under the MIT License; under the mit license."),
         (1, "Apache License, Version 2.0 and CC BY-NC"),
@@ -219,6 +219,50 @@ def test_licenses(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_quoted_sections_and_names(spark):
+    warranty = license_texts.BORROWED[0][1]
+    endorse = next(text for _, text in license_texts.SECTIONS if text.startswith("Neither the name"))
+    free = next(text for label, text in license_texts.SECTIONS if label == "unlicense")
+    whole = " ".join(text for label, text in license_texts.SECTIONS if label == "bsd")
+    cases = [
+        ("# " + warranty.replace("\n", "\n# "), "mit"),
+        (free + warranty, "unlicense"),  # which borrows the paragraph
+        ("see " + endorse.replace("the copyright holder", "Example Ltd"), "bsd"),
+        (whole, "bsd"),
+        ("the GNU General Public License, version 3 applies", "gpl-3"),
+        ("the GNU General Public License is long; the software is provided as is", ""),
+        ("any person obtaining a copy of this software may use it for any purpose", ""),
+    ]
+    rows = [(i, text) for i, (text, _) in enumerate(cases)]
+    found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert [found[i].labels for i in range(len(cases))] == [want for _, want in cases]
+    assert found[0].quotes == f"mit:0:{found[0].n_words - 1}" and found[2].quotes == f"bsd:1:{found[2].n_words - 1}"
+    assert found[3].quotes.count("bsd") == 5
+
+
+def test_stated_phrases_match_a_scan_of_all_places(spark):
+    rng = random.Random(3)
+    pool = "under the mit license Apache LICENSE version 2 2.0 cc by-nc BY nc é x".split()
+    texts = [rng.choice([" ", ", ", "\n"]).join(rng.choices(pool, k=rng.randint(0, 400))) for _ in range(300)]
+    texts += ["Under the MIT license. " * 3 + "cc-by-nc", ""]
+    lower = str.maketrans({c: c + 32 for c in range(65, 91)})
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    hits = 0
+    for r in found:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[r.doc_id].translate(lower))
+        places = [
+            (i, label)
+            for phrase, label in license_texts.PHRASES.items()
+            for i in range(len(words))
+            if words[i : i + len(phrase.split())] == phrase.split()
+        ]
+        at = [i for i, _ in places]
+        want = (len(words), len(at), min(at, default=None), max(at, default=None), ",".join(sorted({k for _, k in places})))
+        assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == want
+        hits += len(at)
+    assert hits > 20
+
+
 def test_scores_and_held_out_gain(documents, empty):
     tokens = {i: [*WORD.findall(t.translate(LOWER)), None] for i, t in texts_of(documents).items()}
     held = {i for i in tokens if zlib.crc32(str(i).encode()) % 5 == 1}
