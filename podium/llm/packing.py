@@ -63,13 +63,15 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self._number: dict[int, int] = {}
+        # Hashes of the known words in order, closed by the largest one, and the words' numbers.
+        self._hashes = np.full(1, ~np.uint64(0))
+        self._numbers = np.zeros(1, np.int64)
         self._ids = np.zeros(1 << 20, np.uint32)
         self._starts = np.zeros(self._most, np.int64)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        """Tokenise new words and append their ids."""
-        known = len(self._number)
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Tokenise new words, given in the order of their hashes, and append their ids."""
+        known = len(self._hashes) - 1
         found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         ends = self._starts[known] + np.cumsum([len(i) for i in found], dtype=np.int64)
         while len(self._ids) < ends[-1]:
@@ -78,7 +80,9 @@ class WordTokenizer:
             self._starts = np.concatenate([self._starts, np.zeros(len(words) + 1, np.int64)])
         self._ids[self._starts[known] : ends[-1]] = [i for ids in found for i in ids]
         self._starts[known + 1 : known + 1 + len(words)] = ends
-        self._number.update(zip(hashes, range(known, known + len(words)), strict=True))
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._numbers = np.insert(self._numbers, at, np.arange(known, known + len(words)))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as 32-bit integers; NULL reads as an empty text."""
@@ -87,14 +91,13 @@ class WordTokenizer:
             # Special tokens are written in lower case; upper-case lookalikes must stay apart.
             hashes = span_hashes(data, starts, ends, lower=b"<|" not in data.tobytes())
             distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-            if len(self._number) > self._most:
+            if len(self._hashes) > self._most:
                 self._forget()
-            names = distinct.tolist()
-            new = [k for k, h in enumerate(names) if h not in self._number]
-            if new:
+            new = np.flatnonzero(self._hashes[np.searchsorted(self._hashes, distinct)] != distinct)
+            if len(new):
                 spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
-                self._learn([names[k] for k in new], [data[a:b].tobytes().decode() for a, b in spans])
-            at = np.array([self._number[h] for h in names], np.int64)[place]
+                self._learn(distinct[new], [data[a:b].tobytes().decode() for a, b in spans])
+            at = self._numbers[np.searchsorted(self._hashes, distinct)][place]
             lengths = self._starts[at + 1] - self._starts[at]
             before = np.concatenate([[0], np.cumsum(lengths)])
             ids = self._ids[np.arange(before[-1]) + np.repeat(self._starts[at] - before[:-1], lengths)]
