@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ WINDOW_BYTES = 100
 ANCHOR_BYTES = 32
 SHARD_BYTES = 1 << 18
 INDEXED_BYTES = 1 << 21
+#: An anchor with more different stretches than this among those read together is a common one.
+MANY_STRETCHES = 16
+#: Where an anchor has more different stretches than this, their windows are told apart by hash.
+CROWD = 1 << 15
+
+OPEN, CONTESTED, COPY = range(3)
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -59,51 +66,81 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return first, last, hashes[anchor[first]], row[first]
 
 
+def ranks(ids: pa.Array) -> np.ndarray:
+    """The order of ids among each other, NULL first and equal ones alike."""
+    return pc.rank(ids, sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
+
+
+def first_verdicts(anchor: np.ndarray, content: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """What stretches read together tell of each other, so that common ones need not meet in one task.
+
+    COPY: an equal one stands at an earlier ``place``. CONTESTED: the anchor has many different
+    stretches. Two of those stay OPEN, by which others of that anchor learn that it is contested.
+    """
+    order = np.lexsort((place, content, anchor))
+    anchor, content, place, at = anchor[order], content[order], place[order], np.arange(len(order))
+    new_anchor, new_content = np.ones(len(order), bool), np.ones(len(order), bool)
+    new_anchor[1:] = anchor[1:] != anchor[:-1]
+    new_content[1:] = new_anchor[1:] | (content[1:] != content[:-1])
+    group = np.cumsum(new_anchor) - 1
+    different = np.bincount(group, new_content)
+    nth = np.cumsum(new_content)
+    nth -= nth[np.flatnonzero(new_anchor)][group]
+    copy = place != place[np.maximum.accumulate(np.where(new_content, at, 0))]
+    verdict = np.empty(len(order), np.int8)
+    verdict[order] = np.where(copy, COPY, np.where((different[group] > MANY_STRETCHES) & (nth >= 2), CONTESTED, OPEN))
+    return verdict
+
+
 def find_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor, content, id, start, end) of every stretch in (id, text) rows."""
+    """(anchor, content, id, start, end, verdict) of every stretch in (id, text) rows."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rank = ranks(batch.column(0))
             for row, data, offsets in text_slices(batch.column(1)):
                 first, last, anchor, owner = stretches(data, offsets, length)
                 if len(first):
                     content = span_hashes(data, first, last + length)
+                    start = first - offsets[owner]
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(anchor.view(np.int64)),
                             pa.array(content.view(np.int64)),
                             batch.column(0).take(pa.array(row + owner)),
-                            pa.array((first - offsets[owner]).astype(np.int32)),
+                            pa.array(start.astype(np.int32)),
                             pa.array((last + length - offsets[owner]).astype(np.int32)),
+                            pa.array(first_verdicts(anchor, content, rank[row + owner] << 32 | start)),
                         ],
-                        ["anchor", "content", "id", "start", "end"],
+                        ["anchor", "content", "id", "start", "end", "verdict"],
                     )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(find, f"anchor bigint, content bigint, id {kind}, start int, end int")
+    return docs.mapInArrow(find, f"anchor bigint, content bigint, id {kind}, start int, end int, verdict tinyint")
 
 
 def settle_copies(found: DataFrame) -> DataFrame:
     """Stretches with a verdict: ``repeat`` where an equal one comes earlier, else still open.
 
-    Open ones are returned only where their anchor has other stretches to compare with.
+    Open ones are returned only where their anchor has other stretches to compare with. Equal ones
+    of a common anchor may both stay open.
     """
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None  # the first of each content, for the anchor read last
+        held: pa.Table | None = None  # the first of the stretches equal to the one read last
+        given = False  # whether it was returned, its anchor having others
 
         def give(rows: pa.Table, repeat: bool) -> list[pa.RecordBatch]:
+            rows = rows.drop_columns(["verdict"])
             return rows.append_column("repeat", pa.array(np.full(len(rows), repeat))).to_batches() if len(rows) else []
 
-        def contested(firsts: pa.Table) -> pa.Table:
-            anchor = firsts["anchor"].to_numpy()
-            _, place, times = np.unique(anchor, return_inverse=True, return_counts=True)
-            return firsts.filter(pa.array(times[place] > 1)) if len(anchor) else firsts
-
         for batch in batches:
-            if not batch.num_rows:
-                continue
             rows = pa.Table.from_batches([batch])
+            copies = rows["verdict"].to_numpy() == COPY
+            yield from give(rows.filter(pa.array(copies)), True)
+            rows = rows.filter(pa.array(~copies))
+            if not len(rows):
+                continue
             rows = rows if held is None else pa.concat_tables([held, rows])
             anchor, content, start = (rows[c].to_numpy() for c in ("anchor", "content", "start"))
             again = np.zeros(len(rows), bool)
@@ -114,14 +151,19 @@ def settle_copies(found: DataFrame) -> DataFrame:
             same_place = again & (ids == ids[group_first]) & (start == start[group_first])
             yield from give(rows.filter(pa.array(again & ~same_place)), True)
             firsts = rows.filter(pa.array(~again))
-            open_from = int(np.searchsorted(firsts["anchor"].to_numpy(), anchor[-1]))
-            yield from give(contested(firsts[:open_from]), False)
-            held = firsts[open_from:]
-        if held is not None:
-            yield from give(contested(held), False)
+            anchor = firsts["anchor"].to_numpy()
+            group = np.concatenate([[0], np.cumsum(anchor[1:] != anchor[:-1])])
+            contested = (np.bincount(group) > 1) | (np.bincount(group, firsts["verdict"].to_numpy() == CONTESTED) > 0)
+            contested[0] |= given
+            new = contested[group]
+            new[0] &= not given
+            yield from give(firsts.filter(pa.array(new)), False)
+            held, given = firsts[-1:], bool(contested[-1])
 
-    ordered = found.repartition("anchor").sortWithinPartitions("anchor", "content", "id", "start")
-    return ordered.mapInArrow(settle, found.schema.add("repeat", "boolean"))
+    verdict = F.col("verdict")
+    task = F.when(verdict == OPEN, F.col("anchor")).when(verdict == CONTESTED, F.col("content")).otherwise(F.xxhash64("id", "start"))
+    ordered = found.repartition(task).sortWithinPartitions("anchor", "content", "id", "start")
+    return ordered.mapInArrow(settle, found.drop("verdict").schema.add("repeat", "boolean"))
 
 
 def transform_shard(text: np.ndarray, string_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -246,41 +288,63 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(pack, f"id {docs.schema['id'].dataType.simpleString()}, packed binary")
 
 
-def _cut_pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts of open stretches."""
+def _cut_pieces(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The texts of open stretches; of crowded ones each window instead, its hash as anchor and no text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            rows = []
+            rank = ranks(batch.column(0))
+
+            def table(anchor, owner, start, piece, verdict, ids=batch.column(0)) -> pa.RecordBatch:
+                columns = [pa.array(anchor, pa.int64()), ids.take(pa.array(owner)), pa.array(start, pa.int32()), piece, pa.array(verdict, pa.int8())]
+                return pa.RecordBatch.from_arrays(columns, ["anchor", "id", "start", "piece", "verdict"])
+
+            rows, windows = [], []
             for i, (packed, places) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)):
                 text = unpack(packed)
-                rows += [(p["anchor"], i, p["start"], text[p["start"] : p["end"]]) for p in places]
+                rows += [(p["anchor"], i, p["start"], text[p["start"] : p["end"]]) for p in places if not p["crowded"]]
+                crowded = [np.arange(p["start"], p["end"] - length + 1) for p in places if p["crowded"]]
+                if crowded:
+                    at = np.unique(np.concatenate(crowded))
+                    windows.append((span_hashes(np.frombuffer(text, np.uint8), at, at + length), np.full(len(at), i), at))
             if rows:
                 anchor, owner, start, piece = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), batch.column(0).take(pa.array(owner)), pa.array(start, pa.int32()), pa.array(piece, pa.binary())],
-                    ["anchor", "id", "start", "piece"],
-                )
+                yield table(anchor, owner, start, pa.array(piece, pa.binary()), np.full(len(rows), OPEN))
+            if windows:
+                content, owner, at = (np.concatenate(c) for c in zip(*windows, strict=True))
+                verdict = first_verdicts(content, content, rank[owner] << 32 | at)
+                yield table(content.view(np.int64), owner, at, pa.nulls(len(at), pa.binary()), verdict)
 
-    places = wanted.groupBy(F.col("id").alias("of")).agg(F.collect_list(F.struct("anchor", "start", "end")).alias("places"))
+    places = wanted.groupBy(F.col("id").alias("of")).agg(F.collect_list(F.struct("anchor", "start", "end", "crowded")).alias("places"))
     joined = _packed(docs).join(places, F.col("id").eqNullSafe(F.col("of"))).select("id", "packed", "places")
     kind = docs.schema["id"].dataType.simpleString()
-    return joined.mapInArrow(cut, f"anchor bigint, id {kind}, start int, piece binary")
+    return joined.mapInArrow(cut, f"anchor bigint, id {kind}, start int, piece binary, verdict tinyint")
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = WINDOW_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = WINDOW_BYTES, crowd: int = CROWD
+) -> DataFrame:
     """One row per document: n_bytes, n_removed, n_spans, kept_sha256 and the ``kept`` bytes.
 
     A byte is removed when it lies in a run of ``length`` bytes that also starts earlier, in a
     document with a smaller id or before it in the same one. Runs never cross documents and are
     judged on the texts as given. NULL reads as empty. Rows that share an id are one document.
+    An anchor with more than ``crowd`` different stretches, such as a footer that stands in many
+    contexts, would fill one task; its windows are dealt by their own content instead.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     settled = stored(settle_copies(find_stretches(rows, length)), "stretches")
-    pieces = _cut_pieces(rows, settled.where("not repeat"))
-    more = stored(repeated_windows(pieces.dropDuplicates(["anchor", "id", "start"]), length), "repeats")
+    contested = settled.where("not repeat")
+    # One row for each ``crowd`` stretches at most; as a stored table it has a size that Spark knows.
+    crowds = stored(contested.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd), "crowds")
+    wanted = contested.join(crowds, "anchor", "left").withColumn("crowded", F.col("n").isNotNull())
+    pieces = stored(_cut_pieces(rows, wanted, length), "pieces")
+    texts, windows = pieces.where("piece is not null"), pieces.where("piece is null")
+    more = stored(repeated_windows(texts.dropDuplicates(["anchor", "id", "start"]), length), "repeats")
+    alone = windows.select("anchor", F.col("anchor").alias("content"), "id", "start", (F.col("start") + length).alias("end"), "verdict")
     spans = settled.where("repeat").select("id", "start", "end").unionByName(more)
+    spans = spans.unionByName(settle_copies(alone).where("repeat").select("id", "start", "end"))
     by_id = spans.groupBy(F.col("id").alias("of")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -92,9 +92,9 @@ def test_near_duplicates_with_frequent_passages(spark):
     assert found == group and all(group[i + 1] == group[i] for i in range(160, 176, 2))
 
 
-def test_repeats_match_a_scan_of_all_windows(documents, empty):
+def without_seen_windows(texts):
     seen, want = set(), {}
-    for i, text in sorted(texts_of(documents).items()):
+    for i, text in sorted(texts.items()):
         data = text.encode()
         gone = bytearray(len(data))
         for p in range(len(data) - 99):
@@ -103,11 +103,45 @@ def test_repeats_match_a_scan_of_all_windows(documents, empty):
             seen.add(data[p : p + 100])
         kept = bytes(b for b, g in zip(data, gone, strict=True) if not g)
         want[i] = (len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
-    rows = repeats.remove_repeats(documents).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == want
+    return want
+
+
+def left_of(rows):
+    return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows.collect()}
+
+
+def test_repeats_match_a_scan_of_all_windows(documents, empty):
+    assert left_of(repeats.remove_repeats(documents)) == without_seen_windows(texts_of(documents))
     assert repeats.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 20, 0])
+def test_a_footer_in_many_contexts(spark, crowd):
+    # Made-up texts: one footer between random letters, some of them whole copies, dealt over several tasks.
+    draw = random.Random(7)
+    noise = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    footer = "This notice stands below every page of the site, whatever the page itself may say about anything at all. Thanks."
+    texts = {i: noise(draw.randrange(90)) + footer[draw.randrange(9) :] + noise(draw.randrange(90)) for i in range(400)}
+    texts |= {i: texts[i % 7] for i in range(400, 500)} | {500: "", 501: footer * 3, 502: "x" * 5_000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(5)
+    assert left_of(repeats.remove_repeats(docs, crowd=crowd)) == without_seen_windows(texts)
+
+
+def test_merged_transforms_find_equal_windows_across_shards(monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 300)
+    draw = random.Random(3)
+    strings = [bytes(draw.choices(b"ab", k=draw.randrange(12, 60))) for _ in range(80)]
+    block, place = repeats.equal_windows(strings, 12)
+    places, want, begin = collections.defaultdict(set), collections.defaultdict(set), 0
+    for b, p in zip(block.tolist(), place.tolist(), strict=True):
+        places[b].add(p)
+    for s in strings:
+        for k in range(len(s) - 11):
+            want[s[k : k + 12]].add(begin + k)
+        begin += len(s) + 1
+    assert sorted(map(sorted, places.values())) == sorted(sorted(w) for w in want.values() if len(w) > 1)
+
+
 def test_personal_data_plain_and_disguised(spark, empty):
     # Made-up identifiers, none of them real.
     cases = {
