@@ -40,6 +40,8 @@ class Span(NamedTuple):
         return f"{KINDS[self.rank]}:{self.start}:{self.end}"
 
 
+ROWS_AT_ONCE = 500
+
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -326,7 +328,8 @@ def redact_documents(docs: DataFrame, text_column: str = "text", length_column:
     """
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A few rows at a time, so that a worker never holds a whole batch as Python strings.
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, b.num_rows, ROWS_AT_ONCE)):
             at = batch.schema.get_field_index(text_column)
             texts = batch.column(at).to_pylist()
             for i, text in enumerate(texts):
