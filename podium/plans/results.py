@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from podium.functions.numeric import trimmed
 from podium.session import work_folder
-from podium.sources.tables import read_table
+from podium.sources.tables import read_table, written
+from podium.streaming.dimension import BROADCAST_MAX_BYTES, measured_bytes
 
 MEDALS = ("gold", "silver", "bronze")
 GAMES = ("edition_id", "edition")
@@ -56,9 +57,13 @@ def split_by_known_athlete(results: DataFrame, athletes: DataFrame) -> tuple[Dat
     """(results of athletes in ``athletes``, results without a number or with an unknown one)."""
     known = athletes.select("athlete_id").where(F.col("athlete_id").isNotNull()).distinct()
     numbered = results.where(F.col("athlete_id").isNotNull())
+    # Only numbers are matched with the athletes. Unknown ones are few as a rule, so whole results need not be shuffled.
+    unknown = written(numbered.select("athlete_id").distinct().join(known, "athlete_id", "left_anti"), "unknown-athletes")
+    if measured_bytes(unknown)[1] <= BROADCAST_MAX_BYTES:
+        unknown = F.broadcast(unknown)
     # Rows without a number stay out of the join, where they would all meet in one task.
-    lost = results.where(F.col("athlete_id").isNull()).unionByName(numbered.join(known, "athlete_id", "left_anti"))
-    return numbered.join(known, "athlete_id", "left_semi").select(*results.columns), lost
+    lost = results.where(F.col("athlete_id").isNull()).unionByName(numbered.join(unknown, "athlete_id", "left_semi").select(*results.columns))
+    return numbered.join(unknown, "athlete_id", "left_anti").select(*results.columns), lost
 
 
 def find_athletes(lost: DataFrame, athletes: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from podium.plans.results import find_athletes
+from podium.plans.results import find_athletes, split_by_known_athlete
 from podium.plans.topics import publish_missing
 from podium.session import work_folder
 from podium.sources.topic import Topic, publish, read_topic
@@ -40,3 +40,17 @@ def test_only_results_that_no_record_states_are_published(spark):
     assert keys == ["10", "11", "11", "12", "12"]
     publish_missing(facts, read_topic(spark, topic), topic)
     assert read_topic(spark, topic).count() == before + 2
+
+
+def test_results_are_split_without_a_shuffle_of_whole_rows(spark):
+    results = spark.createDataFrame([(1, 7, "a"), (1, 7, "a"), (2, None, "b"), (3, 8, "c")], "result_id long, athlete_id long, athlete string")
+    athletes = spark.createDataFrame([(7,), (7,), (None,)], "athlete_id long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        known, lost = split_by_known_athlete(results, athletes)
+        assert sorted(r.result_id for r in known.collect()) == [1, 1] and sorted(r.result_id for r in lost.collect()) == [2, 3]
+        for part in (known, lost):
+            assert "hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
