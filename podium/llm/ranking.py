@@ -7,8 +7,8 @@ difference of their strengths. The weights are learned by logistic loss on featu
 The measures describe a text's texture, not its words: which kinds of character follow which, how
 long its words are, how much of it repeats. They carry over to sources and languages never seen.
 
-Learning takes a bounded sample of the labelled documents; scoring is one pass over all documents
-without a shuffle.
+Learning takes every labelled document. Its measures are stored once, and each step of the learning is
+one pass over them whose sums are added up. Scoring is one pass over all documents without a shuffle.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.quality import repeated
-from podium.llm.words import span_hashes, text_slices, window_hashes, word_spans
+from podium.llm.storage import stored
+from podium.llm.words import mix, span_hashes, text_slices, window_hashes, word_spans
 from podium.sources.tables import read_table
 
 #: Kinds of character. Bytes of no kind, those of non-ASCII letters among them, are a kind of their own.
@@ -41,9 +42,9 @@ N_FEATURES = _N_KINDS * _N_KINDS + 5
 class RankingOptions:
     """How much is learned from, and where the line is drawn.
 
-    ``sample`` bounds the labelled documents taken of each side, chosen by a hash of their ids.
-    Every one of them is compared with ``rivals`` of the other side. ``at_threshold`` is the score
-    given to the strength that parts the two sides in the sample.
+    Every labelled document is compared with ``rivals`` of the other side. They are drawn from at most
+    ``sample`` documents of that side, chosen by a hash of their ids, which every task holds.
+    ``at_threshold`` is the score given to the strength that parts the two sides.
     """
 
     sample: int = 4000
@@ -65,7 +66,9 @@ class Ranking:
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1: the chance to be preferred to a document at the threshold, shifted to ``at_threshold``."""
         odds = np.log(self.at_threshold / (1 - self.at_threshold))
-        return 1 / (1 + np.exp(-np.clip(features @ self.weights - self.threshold + odds, -30, 30)))
+        # Rows are summed one by one: a matrix product may round equal rows differently.
+        strengths = (features * self.weights).sum(axis=1)
+        return 1 / (1 + np.exp(-np.clip(strengths - self.threshold + odds, -30, 30)))
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -88,42 +91,86 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.vstack(parts)
 
 
-def learn_from_pairs(better: np.ndarray, worse: np.ndarray, options: RankingOptions = RankingOptions()) -> np.ndarray:
-    """Weights under which each row of ``better`` is stronger than the same row of ``worse``.
+def _matrix(features: pa.Array | list[bytes]) -> np.ndarray:
+    values = features.to_pylist() if isinstance(features, pa.Array) else features
+    return np.frombuffer(b"".join(values), np.float32).reshape(-1, N_FEATURES).astype(np.float64)
 
-    Newton's method on the logistic loss of the differences, with a quadratic penalty. Without
-    pairs all weights are zero.
+
+def learn_weights(examples: DataFrame, options: RankingOptions = RankingOptions()) -> np.ndarray:
+    """Weights under which documents marked as good are stronger than the others.
+
+    ``examples`` has the columns good, draw (a hash that picks the rivals) and features. Newton's method on
+    the logistic loss of the differences, with a quadratic penalty; every task returns its sums only.
     """
-    difference, weights = better - worse, np.zeros(N_FEATURES)
-    for _ in range(options.steps if len(difference) else 0):
-        chance = 1 / (1 + np.exp(-np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ (1 - chance) - options.penalty * weights
-        bend = (difference * (chance * (1 - chance))[:, None]).T @ difference + options.penalty * np.eye(N_FEATURES)
+    spark = examples.sparkSession
+    panel = [examples.where(F.col("good") == side).orderBy("draw", "features").limit(options.sample) for side in (0, 1)]
+    rivals = spark.sparkContext.broadcast([_matrix([r[0] for r in side.select("features").collect()]) for side in panel])
+    weights = np.zeros(N_FEATURES)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope, bend = np.zeros(N_FEATURES), np.zeros((N_FEATURES, N_FEATURES))
+        for batch in batches:
+            good, draw = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
+            features = _matrix(batch.column(2))
+            for side in (0, 1):
+                own, others = features[good == side], rivals.value[1 - side]
+                for k in range(options.rivals):
+                    picked = mix(draw[good == side] + np.uint64(options.seed + k)) % np.uint64(len(others))
+                    difference = (own - others[picked.astype(np.int64)]) * (1 if side else -1)
+                    chance = 1 / (1 + np.exp(-np.clip(difference @ weights, -30, 30)))
+                    slope += difference.T @ (1 - chance)
+                    bend += (difference * (chance * (1 - chance))[:, None]).T @ difference
+        yield pa.RecordBatch.from_arrays([pa.array([np.vstack([slope, bend]).tobytes()], pa.binary())], ["sums"])
+
+    for _ in range(options.steps):
+        total = np.zeros((N_FEATURES + 1, N_FEATURES))
+        for row in examples.select("good", "draw", "features").mapInArrow(sums, "sums binary").toLocalIterator():
+            total += np.frombuffer(row[0]).reshape(total.shape)
+        slope, bend = total[0] - options.penalty * weights, total[1:] + options.penalty * np.eye(N_FEATURES)
         weights = weights + np.linalg.solve(bend, slope)
+    rivals.unpersist()
     return weights
 
 
-def learn_ranking(features: np.ndarray, preferred: np.ndarray, options: RankingOptions = RankingOptions()) -> Ranking:
-    """Learn from documents marked as ``preferred`` or not.
+def parting_strength(strengths: DataFrame, n_bad: int, n_good: int) -> float:
+    """The median of ``strengths`` (good, strength) where both sides weigh the same.
 
-    Each document is compared with a few of the other side, drawn at random with a fixed seed. The
-    threshold is the quantile of the sample's strengths below which the documents that are not
-    preferred would lie, were the two sides parted without fault. With one side only nothing is learned, and
-    every document scores as that side.
+    Below it would lie the documents that are not good, were the two sides parted without fault. It is
+    found exactly, by counting in ever smaller ranges.
+    """
+    weight = F.when(F.col("good") == 1, F.lit(n_bad)).otherwise(F.lit(n_good)).cast("bigint")
+    value, half, below = F.col("strength"), n_bad * n_good, 0
+    low, high = strengths.agg(F.min(value), F.max(value)).first()
+    while True:
+        place = F.floor((value - low) / ((high - low) / 1024)) if low < high else F.lit(0)
+        ranges = strengths.where(value.between(low, high)).groupBy(place.alias("place"))
+        for r in ranges.agg(F.sum(weight).alias("weight"), F.min(value).alias("low"), F.max(value).alias("high")).orderBy("low").collect():
+            if below + r.weight >= half:
+                break
+            below += r.weight
+        low, high = r.low, r.high
+        if low == high:
+            break
+    following = strengths.where(value > low).agg(F.min(value)).first()[0] if below + r.weight == half else None
+    return low if following is None else (low + following) / 2
+
+
+def learn_ranking(examples: DataFrame, options: RankingOptions = RankingOptions()) -> Ranking:
+    """Learn from all ``examples`` (good, draw, features), which should be stored since they are read repeatedly.
+
+    With one side only nothing is learned, and every document scores as that side.
     """
-    good, bad = features[preferred], features[~preferred]
-    if not len(good) or not len(bad):
-        return Ranking(np.zeros(N_FEATURES), 5.0 if len(bad) else -5.0, options.at_threshold)
-    draw = np.random.default_rng(options.seed)
-    mine, theirs = np.tile(np.arange(len(good)), options.rivals), np.tile(np.arange(len(bad)), options.rivals)
-    better = np.vstack([good[mine], good[draw.integers(len(good), size=len(theirs))]])
-    worse = np.vstack([bad[draw.integers(len(bad), size=len(mine))], bad[theirs]])
-    weights = learn_from_pairs(better, worse, options)
-    share = np.concatenate([np.full(len(good), 1 / len(good)), np.full(len(bad), 1 / len(bad))])
-    strength = np.concatenate([good @ weights, bad @ weights])
-    order = np.argsort(strength)
-    at = np.searchsorted(np.cumsum(share[order]), 1.0)
-    return Ranking(weights, float(strength[order][max(at - 1, 0) : at + 1].mean()), options.at_threshold)
+    sizes = {r["good"]: r["count"] for r in examples.groupBy("good").count().collect()}
+    if len(sizes) < 2:
+        return Ranking(np.zeros(N_FEATURES), -5.0 if 1 in sizes else 5.0 if sizes else -5.0, options.at_threshold)
+    weights = learn_weights(examples, options)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_matrix(batch.column(1)) @ weights)], ["good", "strength"])
+
+    strengths = stored(examples.select("good", "features").mapInArrow(measure, "good int, strength double"), "ranking-strengths")
+    return Ranking(weights, parting_strength(strengths, sizes[0], sizes[1]), options.at_threshold)
 
 
 def _features_of(docs: DataFrame, text_column: str) -> DataFrame:
@@ -150,20 +197,16 @@ def learn_from_labels(
 ) -> Ranking:
     """Learn from ``labels``, whose rows mark documents as good (1) or not (0).
 
-    At most ``options.sample`` documents of each side are read, chosen by a hash of their ids, so
-    that reruns learn the same. Repeated labels count once, a document labelled both ways stands on
-    both sides, and NULL labels, NULL ids and labels without a document are left out.
+    Every labelled document is learned from, and reruns learn the same. Repeated labels count once, a
+    document labelled both ways stands on both sides, and NULL labels, NULL ids and labels without a
+    document are left out.
     """
-    marks = labels.select(F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("_good"))
-    marks = marks.where("_id IS NOT NULL AND _good IN (0, 1)").distinct()
-    first = [F.xxhash64("_id"), F.col("_id")]
-    sides = [marks.where(F.col("_good") == side).orderBy(*first).limit(options.sample) for side in (0, 1)]
-    # Both sides together hold at most twice the sample size in ids, so every executor can keep them.
-    chosen = F.broadcast(sides[0].unionByName(sides[1]))
-    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(chosen, "_id")
-    rows = sorted(_features_of(texts, "_text").collect(), key=lambda r: (r["_id"], r["_good"], bytes(r["features"])))
-    features = np.array([np.frombuffer(r["features"], np.float32) for r in rows], np.float64).reshape(-1, N_FEATURES)
-    return learn_ranking(features, np.array([r["_good"] == 1 for r in rows], bool), options)
+    marks = labels.select(F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("good"))
+    marks = marks.where("_id IS NOT NULL AND good IN (0, 1)").distinct()
+    # Measures are smaller than texts, so they are what meets the labels.
+    measured = _features_of(docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")), "_text")
+    examples = measured.join(marks, "_id").select("good", F.xxhash64("_id").alias("draw"), "features")
+    return learn_ranking(stored(examples, "ranking-examples"), options)
 
 
 def score_documents(docs: DataFrame, ranking: Ranking, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

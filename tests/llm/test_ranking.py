@@ -50,3 +50,23 @@ def test_transitions_stay_within_a_text():
     apart, joined = ranking.text_features(pa.array(["ab", "CD", None, ""])), ranking.text_features(pa.array(["abCD"]))
     lower_upper = 1
     assert apart[:, lower_upper].sum() == 0 and joined[0, lower_upper] > 0 and not apart[2:].any()
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    rows = list(made_up_texts(200))
+    docs = spark.createDataFrame([(i, t, "x", "y", "z") for i, t, _ in rows], SCHEMA)
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows], "doc_id bigint, quality int")
+    options = ranking.RankingOptions(sample=5)
+    whole = ranking.learn_from_labels(docs, labels, options=options)
+    # Beyond the rivals, one more labelled document still changes what is learned.
+    for left_out in (rows[-1][0], rows[-2][0], rows[-3][0]):
+        assert not np.allclose(whole.weights, ranking.learn_from_labels(docs, labels.where(f"doc_id <> {left_out}"), options=options).weights, atol=1e-9)
+
+
+def test_the_parting_strength_is_the_median_of_evenly_weighted_sides(spark):
+    rng = np.random.default_rng(1)
+    for bad, good in ((rng.normal(0, 1, 300), rng.normal(1, 1, 90)), (np.array([1.0, 2.0]), np.array([4.0])), (np.ones(3), np.ones(2))):
+        rows = [(0, float(v)) for v in bad] + [(1, float(v)) for v in good]
+        found = ranking.parting_strength(spark.createDataFrame(rows, "good int, strength double"), len(bad), len(good))
+        values = np.sort(np.concatenate([np.repeat(bad, len(good)), np.repeat(good, len(bad))]))
+        assert found == (values[len(values) // 2 - 1] + values[len(values) // 2]) / 2
