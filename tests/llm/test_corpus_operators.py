@@ -411,3 +411,10 @@ def test_packing_keeps_every_token(documents, empty):
         want = [b"".join(x.to_bytes(4, "little") for x in ids[c : c + 4096]) for c in cuts]
         assert own == [(k, c, len(w) // 4, zlib.crc32(w)) for k, (c, w) in enumerate(zip(cuts, want, strict=True))]
     assert packing.pack_documents(empty, path).count() == 0
+
+
+def test_shingles_are_counted_in_every_text(spark):
+    texts = [f"one two three four five {i}" for i in range(40)]
+    levels = jaccard.shingle_levels(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), "text", 5)
+    # One shingle is in all 40 texts, between 2^5 and 2^6; each text has one of its own.
+    assert levels.max() == 5 and len(levels) == jaccard.COUNTERS and (levels > 1).sum() == 1
