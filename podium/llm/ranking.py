@@ -133,10 +133,10 @@ def learn_weights(examples: DataFrame, options: RankingOptions = RankingOptions(
 
 
 def parting_strength(strengths: DataFrame, n_bad: int, n_good: int) -> float:
-    """The median of ``strengths`` (good, strength) where both sides weigh the same.
+    """The middle between the median of ``strengths`` (good, strength), both sides weighing the same, and the strength before it.
 
-    Below it would lie the documents that are not good, were the two sides parted without fault. It is
-    found exactly, by counting in ever smaller ranges.
+    Below it would lie the documents that are not good, were the two sides parted without fault. The median
+    is found exactly, by counting in ever smaller ranges.
     """
     weight = F.when(F.col("good") == 1, F.lit(n_bad)).otherwise(F.lit(n_good)).cast("bigint")
     value, half, below = F.col("strength"), n_bad * n_good, 0
@@ -151,8 +151,8 @@ def parting_strength(strengths: DataFrame, n_bad: int, n_good: int) -> float:
         low, high = r.low, r.high
         if low == high:
             break
-    following = strengths.where(value > low).agg(F.min(value)).first()[0] if below + r.weight == half else None
-    return low if following is None else (low + following) / 2
+    earlier = strengths.where(value < low).agg(F.max(value)).first()[0]
+    return low if earlier is None else (earlier + low) / 2
 
 
 def learn_ranking(examples: DataFrame, options: RankingOptions = RankingOptions()) -> Ranking:
