@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
@@ -40,14 +41,26 @@ def dedup_keep(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], keep
     return df.groupBy(*keys).agg(pick.alias("_row")).select("_row.*").select(*cols)
 
 
+def row_names(df: DataFrame) -> list[Column]:
+    """Short columns that are equal where whole rows are: two 64-bit hashes, and nested columns as they are.
+
+    Two different rows share both hashes with a probability of about 2**-128. Hashing passes over NULLs,
+    so each value is preceded by whether it is one.
+    """
+    nested = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.ArrayType, T.StructType))]
+    values = [v for c in df.columns if c not in nested for v in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_row_{seed}") for seed in (1, 2)] + [F.col(c) for c in nested]
+
+
 def dedup_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows before and after whole-row deduplication, and rows removed, per table.
 
-    Both counts come from one aggregation over one read of each table.
+    Both counts come from one aggregation over one read of each table. Rows are only counted, so
+    tasks hold a short name of each different row instead of its text.
     """
     parts = []
     for name, df in tables.items():
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        grouped = df.groupBy(*row_names(df)).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             grouped.agg(
                 F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_before"),

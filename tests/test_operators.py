@@ -47,6 +47,14 @@ def test_keep_first_and_last_match_brute_force(spark, keep):
     same_rows(got.collect(), list(best.values()))
 
 
+def test_dedup_counts_name_rows_shortly_and_tell_them_apart(spark):
+    rows = [("a", None, [1, None]), (None, "a", [1, None]), ("a", None, [None, 1]), ("a", None, [1, None]), ("ab", "", None), ("a", "b", None), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, z array<int>")
+    assert {t for _, t in df.drop("z").select(*dedup.row_names(df.drop("z"))).dtypes} == {"bigint"}
+    got = {tuple(r) for r in dedup.dedup_counts({"all": df, "text": df.drop("z"), "none": df.limit(0)}).collect()}
+    assert got == {("all", 8, 6, 2), ("text", 8, 5, 3), ("none", 0, 0, 0)}
+
+
 def test_dedup_keys_keeps_one_existing_row_per_key(spark):
     rows = [(1, 10, "a"), (1, 10, "b"), (1, 11, "c"), (None, 10, "d"), (None, 10, "e"), (2, None, None)]
     df = spark.createDataFrame(rows, "result_id int, athlete_id int, x string")
