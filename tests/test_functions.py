@@ -22,6 +22,15 @@ def test_clean_text_keeps_only_the_allowed_characters(spark):
     assert got == ["JosezO'Brien", "a\\b\"c", "", None, "2024", "Smith,J."]
 
 
+def test_clean_text_judges_every_character_alike(spark):
+    kept = "".join(c for c in map(chr, range(128)) if c.isalnum() or c in ",.\\\"'")
+    every = "".join(map(chr, range(128)))
+    df = _one_col(spark, [every, every + "é٣😀", "\0", "٣"])
+    assert [r[0] for r in df.select(clean_text("v")).collect()] == [kept, kept, "", ""]
+    broken = F.lit(bytearray(b"a \xff b")).cast("string")  # not UTF-8, made up for the test
+    assert df.select(clean_text(broken)).first()[0] == "ab"
+
+
 def test_clean_text_null_token(spark):
     got = [r[0] for r in _one_col(spark, [None, "x y"]).select(clean_text("v", null_token="None")).collect()]
     assert got == ["None", "xy"]
