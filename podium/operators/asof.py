@@ -112,11 +112,11 @@ def versions_from_history(
     tagged = _latest_change_time(records, times, key, record_time, block_seconds)
     version_cols = [c for c in history.columns if c not in (key, "version", "valid_from", "valid_to")]
     renamed = [F.col(c).alias(f"v_{c}") for c in version_cols]
-    changed = history.where(F.col("valid_from").isNotNull()).select(key, F.col("valid_from").alias("_v"), *renamed)
-    from_changes = tagged.where(F.col("_v").isNotNull()).join(changed, on=[key, "_v"], how="inner")
-    original = history.where(F.col("valid_from").isNull()).select(key, *renamed)
-    from_base = tagged.where(F.col("_v").isNull()).join(original, on=key, how="inner")
-    return from_changes.unionByName(from_base).drop("_v")
+    # Base rows are valid from NULL, which is also what a record without an earlier change has.
+    versions = history.select(F.col(key).alias("_key"), F.col("valid_from").alias("_from"), *renamed)
+    current = (F.col(key) == F.col("_key")) & F.col("_v").eqNullSafe(F.col("_from"))
+    columns = [key, *(c for c in records.columns if c != key), *(f"v_{c}" for c in version_cols)]
+    return tagged.join(versions, on=current, how="inner").select(*columns)
 
 
 def version_history(

@@ -215,6 +215,17 @@ def test_versions_at_matches_brute_force(spark):
     same_rows(got, expected)
 
 
+def test_versions_at_builds_the_timeline_of_records_once(spark):
+    base = spark.createDataFrame([(1, "base")], "athlete_id int, name string")
+    changes = spark.createDataFrame([(1, "new", T0)], "athlete_id int, name string, changed_at timestamp")
+    records = spark.createDataFrame([(1, 1, T0), (2, 1, T0 - dt.timedelta(hours=1)), (3, 1, None)], "rid int, athlete_id int, timestamp timestamp")
+    found = versions_at(records, base, changes)
+    same_rows(found.select("rid", "v_name").collect(), [(1, "new"), (2, "base"), (3, "base")])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # The records themselves, their time blocks, and their athletes for each use of the change times.
+    assert plan.count("LogicalRDD [rid#") == 4
+
+
 class _Failing(Sink):
     def __init__(self, failures: int, name: str) -> None:
         self.left, self.name, self.writes = failures, name, 0
